@@ -105,6 +105,10 @@ def with_cumulative_sum(
     )
 
 
+# Histograms up to this many distinct values are ranked in one task.
+SMALL_HISTOGRAM = 200_000
+
+
 def exact_quantile(
     df: DataFrame, col: str, numerator: int = 98, denominator: int = 100
 ) -> DataFrame:
@@ -113,11 +117,22 @@ def exact_quantile(
     With the n non-null values sorted ascending, returns one row ``(n, limit)``
     where ``limit`` is the value at 1-based rank ceil(p * n), computed with
     integer arithmetic so no rounding moves the rank. The values are first
-    reduced to a histogram of distinct values (map-side partial counts), then
-    ranked with the distributed cumulative count above.
+    reduced to a histogram of distinct values (map-side partial counts). A
+    histogram of at most ``SMALL_HISTOGRAM`` rows, checked with a count, is
+    ranked by one window in a single task; a larger one by the distributed
+    cumulative count above.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     values = df.select(F.col(col).alias("value")).filter(F.col("value").isNotNull())
     hist = values.groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
+    if hist.count() <= SMALL_HISTOGRAM:
+        ordered = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = hist.select(
+            "value", "cnt", F.sum("cnt").over(ordered).alias("cum"), F.sum("cnt").over(Window.partitionBy()).alias("n")
+        )
+        rank = F.floor((F.col("n") * F.lit(numerator) + F.lit(denominator - 1)) / F.lit(denominator))
+        hit = cum.filter(F.col("cum") >= rank).agg(F.min("value").alias("limit"), F.max("n").alias("n"))
+        return hit.select(F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.col("limit").cast("double"))
     cum = with_cumulative_sum(hist, [F.col("value").asc()], "cnt", out="cum")
     n = cum.agg(F.sum("cnt")).scalar()
     rank = F.floor((n * F.lit(numerator) + F.lit(denominator - 1)) / F.lit(denominator))

@@ -21,6 +21,7 @@ from blogsift.functions.text import (
     is_blacklisted_author,
 )
 from blogsift.operators.ranking import exact_quantile, with_global_row_number
+from blogsift.workspace import ensure_checkpoint_dir
 
 FEATURES = ("num_of_links", "count", "blacklist_count")
 GROUP_KEYS = ("comment_content", "author", "spam")
@@ -95,9 +96,20 @@ def spam_score(links: Column, count: Column, blacklist: Column, plain_mean: bool
     return (links + count + F.lit(2.0) * blacklist) / F.lit(4.0)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to ``spark.checkpoint.dir``.
+
+    The distinct-comment table feeds the feature ranges, the quantile and the
+    final rows; checkpointing it once means the raw comments are scanned and
+    shuffled once, and a lost executor re-reads files instead of recomputing.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def score_comments(features: DataFrame, plain_mean: bool = False) -> DataFrame:
     """Scale the three features and add ``spam_factor``."""
-    scaled = min_max_scale(features)
+    scaled = min_max_scale(materialize(features))
     return scaled.withColumn(
         "spam_factor",
         spam_score(
