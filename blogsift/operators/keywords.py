@@ -18,6 +18,7 @@ from blogsift.functions.text import clean_html, normalize_author
 from blogsift.functions.tokens import concat_keywords, ngrams, remove_stop_words, tokenize
 from blogsift.operators.merge import latest_per_key
 from blogsift.operators.ranking import dense_index
+from blogsift.workspace import ship_package
 
 POST_COLUMNS = (
     "post_id", "id", "title", "author", "date_created", "comment_count", "post_url",
@@ -209,6 +210,7 @@ def hashed_term_counts(docs: DataFrame, id_col: str, tokens_col: str) -> DataFra
     The hash runs once per distinct term (a vectorised pandas UDF over the
     vocabulary); the counts are then a join and an aggregation in Spark.
     """
+    ship_package(docs.sparkSession)
     counts = term_counts(docs, id_col, tokens_col)
     buckets = counts.select("term").distinct().withColumn("bucket", _term_bucket("term"))
     return (

@@ -8,7 +8,9 @@ module never invents a machine-local one.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +54,39 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``blogsift`` importable in Python workers (once per application).
+
+    Jobs that run pandas code on executors pickle references to this
+    package. A cluster deployment usually passes it with ``--py-files``;
+    otherwise the package is zipped into the shared folder and added with
+    ``addPyFile``. Non-local shared folders are left to the deployment.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    if "://" in base:
+        _SHIPPED.add(app)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(base, "blogsift", "_python", app)
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "blogsift.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -95,3 +95,17 @@ def test_wcss_law(spark, scratch_dir):
     before = first.select(squared_distance("vec", centre_of[F.col("cluster")]).alias("d")).agg(F.sum("d")).collect()[0][0]
     after = jobs.within_cluster_ss(spark, d, scratch_dir + "/e").agg(F.sum("wcss")).collect()[0][0]
     assert after <= before + 1e-9
+
+
+def test_kernel_and_join_paths_agree(spark, scratch_dir, monkeypatch):
+    rows = [(i, [float((i * 7) % 11), float((i * 3) % 5), 0.0 if i % 4 else 2.0, float(i % 2)]) for i in range(50)]
+    dense = spark.createDataFrame(rows, "vec_id long, vec array<double>")
+    long = dense.select(F.col("vec_id").alias("id"), F.posexplode("vec").alias("dim", "value")) \
+        .filter("value != 0").withColumn("dim", F.col("dim").cast("long"))
+    ids = dense.select(F.col("vec_id").alias("id"))
+    kernel = km.kmeans_sparse(long, ids, scratch_dir + "/k", k=5, seed=11)
+    monkeypatch.setattr(km, "DENSE_CENTRES_LIMIT", 0)
+    joined = km.kmeans_sparse(long, ids, scratch_dir + "/j", k=5, seed=11)
+    a = {r.id: (r.cluster, round(r.distance, 9)) for r in kernel.assignments.collect()}
+    b = {r.id: (r.cluster, round(r.distance, 9)) for r in joined.assignments.collect()}
+    assert a == b and kernel.iterations == joined.iterations

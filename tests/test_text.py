@@ -114,10 +114,12 @@ def test_salted_join_matches_plain(spark, monkeypatch):
         [(i, (["hot", "hot"] if i else ["cold"]) + [f"t{i % 7}", f"u{i % 3}"]) for i in range(60)],
         "post_id long, keywords array<string>")
     w = kw.tfidf(docs, "post_id", "keywords", mode="smooth")
+    broadcast = sorted((r.post_id, r.other_id, round(r.cosine, 9)) for r in sim.cosine_pairs(w).collect())
+    monkeypatch.setattr(sim, "BROADCAST_ROWS", 0)
     plain = sorted((r.post_id, r.other_id, round(r.cosine, 9)) for r in sim.cosine_pairs(w).collect())
     monkeypatch.setattr(sim, "SALT_BLOCK", 4)
     salted = sorted((r.post_id, r.other_id, round(r.cosine, 9)) for r in sim.cosine_pairs(w).collect())
-    assert plain == salted
+    assert plain == salted == broadcast
     assert len(plain) > 59 * 59
 
 
