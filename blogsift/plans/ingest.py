@@ -70,8 +70,8 @@ def feed_post_nearest(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or job_dir(spark, "feed_post_nearest")
     records = ingest_post_feeds(spark, data_dir, f"{out_dir}/ingest")
     posts = fi.latest_fetch_posts(records, load_table(spark, data_dir, "post_feeds"))
-    prepared = kw.prepare_posts(posts, content_cleaned=True)
-    return write_table(enrich_with_nearest(prepared), f"{out_dir}/enriched")
+    prepared = kw.prepare_posts(posts, content_cleaned=True).select("post_id", "keywords")
+    return write_table(enrich_with_nearest(prepared.checkpoint(eager=True)), f"{out_dir}/enriched")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from blogsift.functions.tokens import ENGLISH_STOP_WORDS, NON_WORD
 from blogsift.operators import keywords as kw
 from blogsift.operators.merge import latest_per_key, merge_into
 from blogsift.sources.json_lines import read_written_json_lines, write_json_lines
-from blogsift.workspace import job_dir, load_table
+from blogsift.workspace import ensure_checkpoint_dir, job_dir, load_table
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,17 @@ def prepared_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.prepare_posts(kw.latest_posts(_posts(spark, data_dir)))
 
 
+def post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(post_id, keywords)`` of the latest posts, checkpointed once.
+
+    The similarity and clustering jobs read the keywords several times (TF-IDF
+    counts, the list of posts, the nearest post's keywords), so the cleaning
+    and tokenising run once and later reads come from the checkpoint.
+    """
+    ensure_checkpoint_dir(spark)
+    return prepared_posts(spark, data_dir).select("post_id", "keywords").checkpoint(eager=True)
+
+
 def clean_post_content(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The cleaning job: clean every post's HTML and write the posts as JSON lines."""
     posts = _posts(spark, data_dir).select(*kw.POST_COLUMNS)
