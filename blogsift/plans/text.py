@@ -109,17 +109,17 @@ def prepare_post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword with its document frequency and integer-division IDF."""
-    return kw.vocabulary(prepared_posts(spark, data_dir), "post_id", "keywords", "floor")
+    return kw.vocabulary(post_keywords(spark, data_dir), "post_id", "keywords", "floor")
 
 
 def idf_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's IDF under the floor, real, smooth and collection modes."""
-    return kw.idf_modes(prepared_posts(spark, data_dir), "post_id", "keywords")
+    return kw.idf_modes(post_keywords(spark, data_dir), "post_id", "keywords")
 
 
 def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weight of every keyword in every post, in long form."""
-    return kw.tfidf(prepared_posts(spark, data_dir), "post_id", "keywords", "floor")
+    return kw.tfidf(post_keywords(spark, data_dir), "post_id", "keywords", "floor")
 
 
 def top_post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def top_post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword with the ascending list of posts holding it."""
-    return kw.keyword_postings(prepared_posts(spark, data_dir), "post_id", "keywords")
+    return kw.keyword_postings(post_keywords(spark, data_dir), "post_id", "keywords")
 
 
 def keyword_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,18 +139,20 @@ def keyword_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence of vocabulary terms per post with a fixed term index."""
-    return kw.binary_bag_of_words(prepared_posts(spark, data_dir), "post_id", "keywords")
+    return kw.binary_bag_of_words(post_keywords(spark, data_dir), "post_id", "keywords")
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword counts per post folded into 2^18 hashed buckets."""
-    return kw.hashed_term_counts(prepared_posts(spark, data_dir), "post_id", "keywords")
+    return kw.hashed_term_counts(post_keywords(spark, data_dir), "post_id", "keywords")
 
 
 def tfidf_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF computed separately over titles and over contents."""
+    ensure_checkpoint_dir(spark)
+    fields = prepared_posts(spark, data_dir).select("post_id", "title_keywords", "content_keywords")
     return kw.field_tfidf(
-        prepared_posts(spark, data_dir), "post_id",
+        fields.checkpoint(eager=True), "post_id",
         [("title", "title_keywords"), ("content", "content_keywords")],
     )
 
