@@ -192,6 +192,22 @@ def parse_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def comment_publish_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publication time of every fetched comment row as epoch seconds, and how late it was fetched.
+
+    ``published_epoch`` reads ``published_date`` with the feed pattern (null
+    when it does not fit); ``fetch_delay_days`` is the whole days between
+    publication and fetch, the signal for late re-crawls.
+    """
+    comments = load_table(spark, data_dir, "blog_comments")
+    epoch = parse_feed_time("published_date")
+    return comments.select(
+        "comment_id", "fetched_at", "published_date",
+        epoch.alias("published_epoch"),
+        F.floor((F.unix_seconds("fetched_at") - epoch) / F.lit(86400)).alias("fetch_delay_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect; tables as views).
 
@@ -366,3 +382,17 @@ SELECT post_id, crawled_at, date_created,
        END AS created_epoch
 FROM blog_posts
 """
+
+COMMENT_PUBLISH_TIMES_SQL = r"""
+WITH t AS (
+  SELECT comment_id, fetched_at, published_date,
+         CASE WHEN regexp_full_match(coalesce(published_date, ''),
+                   '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})')
+              THEN CAST(floor(epoch(try_strptime(replace(published_date, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z'))) AS BIGINT)
+         END AS published_epoch
+  FROM blog_comments
+)
+SELECT comment_id, fetched_at, published_date, published_epoch,
+       CAST(floor((floor(epoch(fetched_at)) - published_epoch) / 86400) AS BIGINT) AS fetch_delay_days
+FROM t
+"""

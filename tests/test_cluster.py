@@ -109,3 +109,16 @@ def test_kernel_and_join_paths_agree(spark, scratch_dir, monkeypatch):
     a = {r.id: (r.cluster, round(r.distance, 9)) for r in kernel.assignments.collect()}
     b = {r.id: (r.cluster, round(r.distance, 9)) for r in joined.assignments.collect()}
     assert a == b and kernel.iterations == joined.iterations
+
+
+def test_unequal_lengths_use_shorter_length(spark):
+    rows = [(i, [float(i % 5), float(i % 3)] + ([float(i % 2)] if i % 3 == 0 else [])) for i in range(30)]
+    pts = spark.createDataFrame(rows, "vec_id long, vec array<double>")
+    final, centres, iterations, shift = km.kmeans_dense(pts, "vec_id", k=3, seed=5)
+    assert iterations <= km.MAX_ITERATIONS
+    vecs = dict(rows)
+    for r in final.collect():
+        v = vecs[r.vec_id]
+        dists = [math.sqrt(sum((v[i] - c[i]) ** 2 for i in range(min(len(v), len(c))))) for c in centres]
+        assert math.isclose(r.distance, dists[r.cluster], abs_tol=1e-9)
+        assert r.distance <= min(dists) + 1e-9

@@ -166,6 +166,7 @@ SQL_CASES = [
     (jobs.post_url_frequency_index, jobs.POST_URL_FREQUENCY_INDEX_SQL),
     (jobs.author_first_seen_index, jobs.AUTHOR_FIRST_SEEN_INDEX_SQL),
     (jobs.parse_post_times, jobs.PARSE_POST_TIMES_SQL),
+    (jobs.comment_publish_times, jobs.COMMENT_PUBLISH_TIMES_SQL),
     (simjobs.post_vector_norms, simjobs.POST_VECTOR_NORMS_SQL),
     (simjobs.cosine_pairs, simjobs.COSINE_PAIRS_SQL),
     (simjobs.masked_similarity, simjobs.MASKED_SIMILARITY_SQL),
