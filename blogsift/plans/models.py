@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blogsift.operators import models as ops
 from blogsift.plans.spam import SPAM_FLAG_QUANTILE_SQL, scored, spam_flag_quantile
-from blogsift.workspace import job_dir, write_table
+from blogsift.workspace import ensure_checkpoint_dir, job_dir, write_table
 
 SPLIT_SEED = 42
 SPLIT_KEYS = ("comment_content", "author", "spam")
@@ -85,20 +85,22 @@ def spam_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_spam_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> PipelineModel:
-    """Fit on the training split only and save the model at ``model_dir``."""
-    train = split_rows(spark, data_dir).filter(F.col("split") == "train")
-    model = ops.fit_spam_classifier(train)
+def train_spam_classifier(rows: DataFrame, model_dir: str) -> PipelineModel:
+    """Fit on the training split of ``rows`` only and save the model at ``model_dir``."""
+    model = ops.fit_spam_classifier(rows.filter(F.col("split") == "train"))
     model.write().overwrite().save(model_dir)
     return model
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     model_dir = model_dir or job_dir(spark, "spam_classifier") + "/model"
-    model = train_spam_classifier(spark, data_dir, model_dir)
-    test = split_rows(spark, data_dir).filter(F.col("split") == "test")
-    cols = ["comment_content", "author", "spam", "label", *ops.CLASSIFIER_FEATURES]
-    return ops.predict_spam(model, test.select(*cols))
+    cols = ["comment_content", "author", "spam", "label", "split", *ops.CLASSIFIER_FEATURES]
+    # Training and scoring both read the split rows; score the comments once.
+    ensure_checkpoint_dir(spark)
+    rows = split_rows(spark, data_dir).select(*cols).checkpoint(eager=True)
+    model = train_spam_classifier(rows, model_dir)
+    test = rows.filter(F.col("split") == "test").drop("split")
+    return ops.predict_spam(model, test)
 
 
 def spam_classifier_train_eval(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
