@@ -108,7 +108,7 @@ def stream_comment_repeat_counts(spark: SparkSession, data_dir: str, out_dir: st
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect; tables as views).
+# Equivalent SQL (DuckDB dialect; tables as views).
 
 _LINE_BODY = r"regexp_replace(line, ',\s*$', '')"
 _IS_OBJECT = (

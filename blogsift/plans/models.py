@@ -118,7 +118,7 @@ def predict_spam_holdout(spark: SparkSession, data_dir: str, model_dir: str | No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect; tables as views).
+# Equivalent SQL (DuckDB dialect; tables as views).
 
 _TRAINING_SQL = f"""
 WITH f AS ({SPAM_FLAG_QUANTILE_SQL}),

@@ -122,7 +122,7 @@ def derive_spam_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL for the jobs above (DuckDB dialect; tables as views).
+# Equivalent SQL for the jobs above (DuckDB dialect; tables as views).
 
 
 def _substring_count_sql(col: str, term: str) -> str:

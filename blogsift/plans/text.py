@@ -209,7 +209,7 @@ def comment_publish_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect; tables as views).
+# Equivalent SQL (DuckDB dialect; tables as views).
 
 _STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 _SQL_TAG_PASSES = 12

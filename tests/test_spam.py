@@ -1,4 +1,4 @@
-"""Spam scoring: hand-worked cases and agreement with the reference SQL."""
+"""Spam scoring: hand-worked cases and agreement with the equivalent SQL."""
 
 from __future__ import annotations
 

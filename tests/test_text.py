@@ -1,4 +1,4 @@
-"""Cleaning, keywords, TF-IDF and similarity: worked cases and reference SQL."""
+"""Cleaning, keywords, TF-IDF and similarity: worked cases and equivalent SQL."""
 
 from __future__ import annotations
 
