@@ -89,7 +89,7 @@ def merge_into(
     merged = combine(merged_input)
     seq = 1 + max((r.seq for r in log), default=0)
     snapshot = f"{target_dir.rstrip('/')}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").parquet(snapshot)
+    merged.write.mode("errorifexists").parquet(snapshot)
     entry = spark.createDataFrame([(batch_id, seq, snapshot)], "batch_id string, seq int, snapshot string")
     entry.coalesce(1).write.mode("append").parquet(_log_path(target_dir))
     return spark.read.parquet(snapshot)

@@ -58,7 +58,7 @@ def regex_zip_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_comment_spam_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest comment feeds, add known spam, score and label every distinct comment."""
-    out_dir = out_dir or job_dir(spark, "feed_comment_spam_scores")
+    out_dir = job_dir(spark, "feed_comment_spam_scores", out_dir)
     comments = ingest_comment_feeds(spark, data_dir, f"{out_dir}/ingest")
     known = load_table(spark, data_dir, "known_spam")
     scored = spam.scored_comments(comments, known).select(*SCORED_COLUMNS)
@@ -67,7 +67,7 @@ def feed_comment_spam_scores(spark: SparkSession, data_dir: str, out_dir: str |
 
 def feed_post_nearest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest and clean post feeds, then find each post's most similar other post."""
-    out_dir = out_dir or job_dir(spark, "feed_post_nearest")
+    out_dir = job_dir(spark, "feed_post_nearest", out_dir)
     records = ingest_post_feeds(spark, data_dir, f"{out_dir}/ingest")
     posts = fi.latest_fetch_posts(records, load_table(spark, data_dir, "post_feeds"))
     prepared = kw.prepare_posts(posts, content_cleaned=True).select("post_id", "keywords")
@@ -85,24 +85,24 @@ def load_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_comment_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep well-formed comment objects; write every other non-empty line to a quarantine table."""
-    out_dir = out_dir or job_dir(spark, "quarantine_comment_lines")
+    out_dir = job_dir(spark, "quarantine_comment_lines", out_dir)
     good, bad = jl.split_comment_lines(_lines(spark, data_dir))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return write_table(good.select(*jl.LINE_COLUMNS), f"{out_dir}/comments")
 
 
 def json_array_files_to_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Objects of files written as one JSON array, rewritten as JSON lines."""
-    out_dir = out_dir or job_dir(spark, "json_array_files_to_lines")
+    out_dir = job_dir(spark, "json_array_files_to_lines", out_dir)
     rows, failed = jl.json_array_documents(_lines(spark, data_dir))
-    failed.write.mode("overwrite").parquet(f"{out_dir}/failed_files")
+    failed.write.mode("errorifexists").parquet(f"{out_dir}/failed_files")
     jl.write_json_lines(rows, f"{out_dir}/lines")
     return jl.read_written_json_lines(spark, f"{out_dir}/lines", rows.schema)
 
 
 def stream_comment_repeat_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running counts per (comment_content, author) over the comment table read as a stream."""
-    out_dir = out_dir or job_dir(spark, "stream_comment_repeat_counts")
+    out_dir = job_dir(spark, "stream_comment_repeat_counts", out_dir)
     rc.run_repeat_counts(spark, data_dir, out_dir, file_glob="blog_comments.parquet")
     return rc.current_counts(spark, out_dir)
 

@@ -88,12 +88,12 @@ def spam_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_spam_classifier(rows: DataFrame, model_dir: str) -> PipelineModel:
     """Fit on the training split of ``rows`` only and save the model at ``model_dir``."""
     model = ops.fit_spam_classifier(rows.filter(F.col("split") == "train"))
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     return model
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    model_dir = model_dir or job_dir(spark, "spam_classifier") + "/model"
+    model_dir = job_dir(spark, "spam_classifier", model_dir) + "/model"
     cols = ["comment_content", "author", "spam", "label", "split", *ops.CLASSIFIER_FEATURES]
     # Training and scoring both read the split rows; score the comments once.
     ensure_checkpoint_dir(spark)

@@ -46,7 +46,7 @@ SCORED_COLUMNS = [
 
 def spam_scored_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scoring job: score and label every distinct comment and write the table."""
-    out_dir = out_dir or job_dir(spark, "spam_scored_comments")
+    out_dir = job_dir(spark, "spam_scored_comments", out_dir)
     return write_table(scored(spark, data_dir).select(*SCORED_COLUMNS), out_dir)
 
 

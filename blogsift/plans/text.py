@@ -49,7 +49,7 @@ def clean_post_content(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The cleaning job: clean every post's HTML and write the posts as JSON lines."""
     posts = _posts(spark, data_dir).select(*kw.POST_COLUMNS)
     cleaned = kw.clean_posts(posts)
-    out_dir = out_dir or job_dir(spark, "clean_post_content")
+    out_dir = job_dir(spark, "clean_post_content", out_dir)
     write_json_lines(cleaned, out_dir)
     return read_written_json_lines(spark, out_dir, cleaned.schema)
 

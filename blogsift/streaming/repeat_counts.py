@@ -3,14 +3,16 @@
 The comment table is read as a file stream; a streaming aggregation keeps, per
 distinct (comment_content, author), the number of rows seen (no watermark: no
 row is ever late). Each micro-batch emits the counts it changed (update mode)
-into a folder named by its batch id, overwritten on replay, so the latest
-emitted count of every pair equals a batch count over everything read, across
-restarts from the checkpoint. For large state, run the session with the
+into a new folder under its batch id, so the latest emitted count of every
+pair equals a batch count over everything read, across restarts from the
+checkpoint; a replayed batch only repeats identical rows. For large state, run the session with the
 RocksDB state store provider.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +54,10 @@ def run_repeat_counts(
     """Process every comment file not yet seen and emit the updated counts, then stop."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out_dir}/updates/batch={batch_id}"
+        # A replayed batch writes a second attempt with the same rows; readers
+        # take the latest batch per pair, so a repeat changes nothing.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+            f"{out_dir}/updates/batch={batch_id}/attempt={uuid.uuid4().hex}"
         )
 
     counts = repeat_count_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -73,7 +77,7 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         updates = spark.read.parquet(f"{out_dir}/updates")
     except AnalysisException:
         return spark.createDataFrame([], "comment_content string, author string, count bigint")
-    latest = updates.groupBy("comment_content", "author").agg(
+    latest = updates.select("comment_content", "author", "batch_id", "count").groupBy("comment_content", "author").agg(
         F.max(F.struct("batch_id", "count")).alias("__l")
     )
     return latest.select("comment_content", "author", F.col("__l.count").alias("count"))

@@ -41,12 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of ``job`` below the shared folder."""
-    return f"{shared_dir(spark)}/blogsift/{job}/{uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
+    """A fresh output folder for one run of ``job``.
+
+    Below ``base`` when given, else below the shared folder. Jobs only ever
+    create new folders, so no earlier output is replaced or removed.
+    """
+    root = base.rstrip("/") if base else f"{shared_dir(spark)}/blogsift/{job}"
+    return f"{root}/run-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     Reading the written table back cuts the lineage, so later stages and

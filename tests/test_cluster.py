@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def test_kmeans_jobs_obey_laws(spark, scratch_dir):
     emb = jobs.kmeans_embeddings(spark, d, scratch_dir + "/emb")
     _check_laws(emb, "vec_id", 500)
     centres = {}
-    for r in spark.read.parquet(scratch_dir + "/emb/centres").collect():
+    emb_run = glob.glob(scratch_dir + "/emb/run-*")[0]
+    for r in spark.read.parquet(emb_run + "/centres").collect():
         centres.setdefault(r.cluster, {})[r.dim] = r.value
     vecs = {r.vec_id: r.embedding for r in spark.read.parquet(d + "/embeddings.parquet").collect()}
     for r in emb.collect():
@@ -70,7 +72,7 @@ def test_kmeans_jobs_obey_laws(spark, scratch_dir):
         assert r.distance <= min(dists) + 1e-9
     again = jobs.kmeans_embeddings(spark, d, scratch_dir + "/emb2")
     assert sorted(map(tuple, emb.collect())) == sorted(map(tuple, again.collect()))
-    run = spark.read.parquet(scratch_dir + "/emb/run").collect()[0]
+    run = spark.read.parquet(emb_run + "/run").collect()[0]
     assert run.iterations <= km.MAX_ITERATIONS
     prof = jobs.kmeans_post_profiles(spark, d, scratch_dir + "/prof")
     assert prof.count() == duck("sf0.01").execute("SELECT count(DISTINCT post_id) FROM blog_posts").fetchone()[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,7 +107,9 @@ def test_jobs_match_sql(spark, job, sql, scale):
 def test_scored_table_is_written(spark, scratch_dir):
     out = scratch_dir + "/scored"
     df = jobs.spam_scored_comments(spark, data_dir("sf0.001"), out)
-    assert df.count() == spark.read.parquet(out).count() > 0
+    written = glob.glob(out + "/run-*")
+    assert len(written) == 1
+    assert df.count() == spark.read.parquet(written[0]).count() > 0
     rows = df.collect()
     assert all(0.0 <= r.spam_factor <= 1.0 for r in rows)
     assert all(r.label == 1 for r in rows if r.spam)
