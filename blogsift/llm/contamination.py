@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -163,6 +164,16 @@ class BenchmarkIndex:
                     yield item, (score, question, answer)
 
 
+def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+    """Indexes over slices of the benchmark, each of a size that every task can hold."""
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
+    chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    n_slices = chars // SLICE_CHARS + 1
+    for part in range(n_slices):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_slices)) == part).orderBy("item_id", "text").collect()
+        yield BenchmarkIndex([tuple(r) for r in rows])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Table (doc_id, item_id, score, question_overlap, answer_overlap) of leaked items.
 
@@ -170,21 +181,36 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewer than ``LEAST_WORDS`` words, match nothing. Repeated rows of
     ``documents`` give repeated rows. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
-    chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    n_slices = chars // SLICE_CHARS + 1
-    found = None
-    for part in range(n_slices):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_slices)) == part).orderBy("item_id", "text").collect()
-        leaks = texts.mapInArrow(
-            _leak_rows(spark.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in rows]))),
+    parts = [
+        texts.mapInArrow(
+            _leak_rows(documents.sparkSession.sparkContext.broadcast(index)),
             "doc_id long, item_id long, score double, question_overlap double, answer_overlap double",
         )
-        found = leaks if found is None else found.unionByName(leaks)
-    return found
+        for index in _indexes(benchmark)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without the rows whose text holds a benchmark item (see ``find_leaks``)."""
+    ship_package(documents.sparkSession)
+    for index in _indexes(benchmark):
+        shared = documents.sparkSession.sparkContext.broadcast(index)
+        documents = documents.mapInArrow(_clean_rows(shared), documents.schema)
+    return documents
+
+
+def _clean_rows(index):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            clean[[text for text, *_ in index.value.leaks(texts)]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
 
 
 def _leak_rows(index):

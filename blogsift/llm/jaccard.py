@@ -3,8 +3,8 @@
 A text is the set of its distinct runs of ``ngram`` words. Its parity sketch
 hashes every run to one of P wide cells and XORs it in; each run in which two
 sets differ changes one cell at most, so the number of cells that differ never
-exceeds the size of their symmetric difference. Two sets of similarity s and at
-most h runs each differ in at most 2h(1-s)/(1+s) runs. With that many cells
+exceeds the size of their symmetric difference. Two sets of similarity s whose
+smaller one has h runs differ in at most h(1-s)/s runs. With that many cells
 and a few more, some cells must be equal (pigeonhole), so texts are joined on
 single cells, separately for each band of set sizes. Candidates pass a short
 bit sketch with the same bound, and then the sets themselves are compared.
@@ -34,6 +34,7 @@ from blogsift.workspace import job_dir, load_table, ship_package, write_table
 _BAND = 1.5
 _BIT_WORDS = 16
 _LEVELS = 12
+_ROW_KEY = "__row_key"
 
 
 @dataclass(frozen=True)
@@ -43,21 +44,24 @@ class Likeness:
     ngram: int
     percent: int
 
-    def most_differing(self, size: int) -> int:
-        """Largest symmetric difference of two linked sets of at most ``size`` runs."""
-        return 2 * size * (100 - self.percent) // (100 + self.percent)
+    def bands(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """The bands that a set of ``size`` runs belongs to.
 
-    def bands(self, size: int) -> Iterator[tuple[int, int]]:
-        """Numbers and largest sizes of the bands that a set of ``size`` runs belongs to.
+        With each, the most runs in which linked sets there differ, and a
+        number of cells that few sets there leave empty.
 
-        Any two sets that can be linked have a band in common.
+        Two sets that can be linked are both in the band of the smaller one,
+        which also holds the larger sets that it can be linked with.
         """
-        last = int(math.log(size) / math.log(_BAND) + 1e-9)
-        for band in (last - 1, last, last + 1):
-            low = _BAND**band
-            high = int(low * _BAND * 100 / self.percent) + 1
-            if band >= 0 and low <= size <= high:
-                yield band, high
+        last = int(math.log(size) / math.log(_BAND))
+        for band in range(max(last - 1, 0), last + 2):
+            low = math.ceil(_BAND**band)
+            high = math.ceil(_BAND ** (band + 1)) - 1
+            if low <= size <= high * 100 // self.percent:
+                differing = high * (100 - self.percent) // self.percent
+                cells = 1.1 * (differing + 1)
+                empty = cells * math.exp(-low / cells)
+                yield band, differing, int(empty + 3 * math.sqrt(empty))
 
 
 def ngram_set(text: bytes | None, ngram: int) -> np.ndarray:
@@ -76,9 +80,7 @@ def cells(runs: np.ndarray, like: Likeness) -> np.ndarray:
     cells there, and the next level deals the runs out anew.
     """
     keys = []
-    for band, high in like.bands(len(runs)):
-        differing = like.most_differing(high)
-        spare = differing // 12
+    for band, differing, spare in like.bands(len(runs)):
         n_cells = differing + 1 + spare
         for level in range(_LEVELS):
             dealt = mix(runs + np.uint64(0x1000193 * (level + 1)))
@@ -160,10 +162,11 @@ def _verified(pairs: DataFrame, holders: DataFrame, like: Likeness) -> DataFrame
 
 
 def near_duplicates(documents: DataFrame, work_dir: str, like: Likeness) -> DataFrame:
-    """Per row of ``documents``: doc_id, n_runs and component_id.
+    """Per row of ``documents``: doc_id, row_key, n_runs, component and component_id.
 
-    ``component_id`` is the smallest doc_id that links reach, the row's own
-    included. Null and empty texts have no runs and are linked with nothing.
+    ``component`` is the same number for all rows that links connect and
+    ``component_id`` the smallest doc_id among them. ``row_key`` is a hash of
+    doc_id and text. Null and empty texts have no runs and are linked with nothing.
     Repeated rows are linked with each other. A null doc_id gets the smallest
     id of its component. Other columns are ignored. ``work_dir`` is a new
     shared folder for intermediate tables.
@@ -197,17 +200,19 @@ def near_duplicates(documents: DataFrame, work_dir: str, like: Likeness) -> Data
         for s in "ab"
     }
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        likely = write_table(
-            pairs.distinct().join(side["a"], "a").join(side["b"], "b").where(_may_link(like, "a", "b")).select("a", "b"),
-            f"{work_dir}/{name}-pairs",
-        )
+    def links(likely: DataFrame, name: str) -> DataFrame:
         members = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        held = holder.select("node", "row_key").join(members, "node")
-        holders = texts.select("row_key", "text").join(held.hint("shuffle_hash"), "row_key").select("node", "text")
+        # As a written table its size is known, so Spark shuffles the texts only where it is too large to send.
+        held = write_table(holder.select("node", "row_key").join(members, "node"), f"{work_dir}/{name}-texts")
+        holders = texts.select("row_key", "text").join(held, "row_key").select("node", "text")
         return write_table(_verified(likely, holders, like), f"{work_dir}/{name}-links")
 
-    first = links(shared.where("pivot < node").select(F.col("pivot").alias("a"), F.col("node").alias("b")), "first")
+    with_pivot = write_table(
+        shared.where("pivot < node").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+        .join(side["a"], "a").join(side["b"], "b").where(_may_link(like, "a", "b")).select("a", "b"),
+        f"{work_dir}/first-pairs",
+    )
+    first = links(with_pivot, "first")
     grouped = connected_components(first, f"{work_dir}/first")
 
     # What the pivots left open: cells whose other texts are not all in one component.
@@ -221,9 +226,13 @@ def near_duplicates(documents: DataFrame, work_dir: str, like: Likeness) -> Data
     )
     x = open_cells.select("cell", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "bits")])
     y = open_cells.select("cell", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "bits")])
-    rest = x.join(y, "cell").where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & _may_link(like, "a", "b")
-    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    rest = write_table(
+        x.join(y, "cell").where(
+            (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+            & _may_link(like, "a", "b")
+        ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(with_pivot, ["a", "b"], "left_anti"),
+        f"{work_dir}/rest-pairs",
+    )
     edges = first.unionByName(links(rest, "rest"))
     components = connected_components(edges, f"{work_dir}/all")
 
@@ -231,12 +240,28 @@ def near_duplicates(documents: DataFrame, work_dir: str, like: Likeness) -> Data
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
     least = placed_nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = placed_nodes.join(least, "component").select("node", "component_id")
-    return rows.select("doc_id", "n_runs", "node").join(ids, "node", "left").select(
-        "doc_id", "n_runs", F.coalesce("component_id", "doc_id").alias("component_id")
+    ids = placed_nodes.join(least, "component").select("node", "component", "component_id")
+    return rows.select("doc_id", "row_key", "n_runs", "node").join(ids, "node", "left").select(
+        "doc_id", "row_key", "n_runs", F.coalesce("component", "row_key").alias("component"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
     )
 
 
+def one_of_each(documents: DataFrame, work_dir: str, like: Likeness) -> DataFrame:
+    """``documents`` with one row for each group of near duplicates: that with the smallest doc_id.
+
+    Rows without an id stay only where their group has no other. Repeated rows
+    are reduced to one, also where the text is null or empty.
+    """
+    last = F.lit((1 << 63) - 1)
+    stay = near_duplicates(documents, work_dir, like).groupBy("component").agg(
+        F.min_by("row_key", F.struct(F.coalesce("doc_id", last), "row_key")).alias(_ROW_KEY)
+    ).select(_ROW_KEY)
+    return documents.withColumn(_ROW_KEY, F.xxhash64("doc_id", F.col("text").cast("binary"))).join(
+        stay, _ROW_KEY, "left_semi"
+    ).dropDuplicates([_ROW_KEY]).drop(_ROW_KEY)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document, at 85 % of distinct four-word runs in common."""
     found = near_duplicates(
