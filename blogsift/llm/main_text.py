@@ -33,8 +33,9 @@ _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)([^<>\"']*+(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*+)*+)>"
-    r"|<[!?/][^>]*>",
+    # Quotes count after "=" only; what is left open runs to the end of the page, as in browsers.
+    r"|<(/?)([a-z][^\s/>]*)([^>=]*+(?:=(?:\s*\"[^\"]*(?:\"|\Z)|\s*'[^']*(?:'|\Z)|)[^>=]*+)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -156,7 +157,7 @@ def path_features(path: tuple[str, ...]) -> set[str]:
     return found | {"in:" + path[-1].split()[0]} if path else found
 
 
-def train(pages: list[tuple[list[Block], list[bool]]], steps: int = 80, penalty: float = 0.02) -> ChainModel:
+def train(pages: list[tuple[list[Block], list[bool]]], steps: int = 100, penalty: float = 0.004) -> ChainModel:
     """Fit the chain by gradient ascent on the likelihood of the pages' labels."""
     names: dict[str, int] = {"always": 0}
     rows, owner, first = [], [], [0]
@@ -252,7 +253,7 @@ def example_pages(count: int = 240, seed: int = 5) -> list[tuple[list[Block], li
             .format(text(1, 3) if draw.random() < 0.15 else text(5, 70))
             for _ in range(draw.randint(1, 7))
         ]
-        if draw.random() < 0.35:
+        if draw.random() < 0.6:
             body.insert(draw.randint(0, len(body)), other())
         article = element(draw.choice(ARTICLE_PARTS), title + "".join(body))
         if draw.random() < 0.3:
