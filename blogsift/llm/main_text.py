@@ -30,6 +30,9 @@ INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
+#: Elements that say nothing about their text unless they have a class or id.
+_PLAIN = frozenset("p div li ul ol dl dt dd h1 h2 h3 h4 h5 h6 blockquote pre table tbody tr td th figure label button".split())
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -152,9 +155,15 @@ class ChainModel:
 
 
 def path_features(path: tuple[str, ...]) -> set[str]:
-    """Tags and class stems among the ancestors, and the innermost tag."""
+    """Tags and class stems among the ancestors; the innermost tag; what the nearest telling ancestor is."""
     found = {f for element in path for f in element.split()}
-    return found | {"in:" + path[-1].split()[0]} if path else found
+    if path:
+        found.add("in:" + path[-1].split()[0])
+    for element in reversed(path):
+        names = element.split()
+        if len(names) > 1 or names[0] not in _PLAIN:
+            return found | {"near:" + n for n in names}
+    return found
 
 
 def train(pages: list[tuple[list[Block], list[bool]]], steps: int = 100, penalty: float = 0.004) -> ChainModel:
