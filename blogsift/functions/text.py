@@ -35,8 +35,7 @@ FEED_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2
 SIMPLE_SCRIPT_STYLE = r"<(script|style)[^<>]*>[^<>]*</(style|script)>"
 # Whole script or style element, any case and any body, up to the first
 # closing tag of the same name.
-WHOLE_SCRIPT = r"(?is)<script(?:\s[^>]*)?>.*?</script>"
-WHOLE_STYLE = r"(?is)<style(?:\s[^>]*)?>.*?</style>"
+WHOLE_SCRIPT_STYLE = r"(?is)<script(?:\s[^>]*)?>.*?</script>|<style(?:\s[^>]*)?>.*?</style>"
 # A tag with no bracket inside it; removing these repeatedly strips nesting.
 INNER_TAG = r"<[^<>]*>"
 # Cheap unrolled passes before the exact fallback loop for deeper nesting.
@@ -107,7 +106,7 @@ def strip_script_style(c: Column | str, thorough: bool = False) -> Column:
     """
     c = _col(c)
     if thorough:
-        return F.regexp_replace(F.regexp_replace(c, WHOLE_SCRIPT, ""), WHOLE_STYLE, "")
+        return F.regexp_replace(c, WHOLE_SCRIPT_STYLE, "")
     return F.regexp_replace(c, SIMPLE_SCRIPT_STYLE, "")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +18,6 @@ from blogsift.functions.text import clean_html, normalize_author
 from blogsift.functions.tokens import concat_keywords, ngrams, remove_stop_words, tokenize
 from blogsift.operators.merge import latest_per_key
 from blogsift.operators.ranking import dense_index
-from blogsift.workspace import ship_package
 
 POST_COLUMNS = (
     "post_id", "id", "title", "author", "date_created", "comment_count", "post_url",
@@ -171,53 +170,13 @@ def binary_bag_of_words(docs: DataFrame, id_col: str, tokens_col: str) -> DataFr
     return present.join(index, "term", "inner").select(id_col, "term_index", "term")
 
 
-def _rotl32(x, r):
-    return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Standard 32-bit MurmurHash3 (x86) of ``data``, as a signed integer."""
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & 0xFFFFFFFF
-    n = len(data)
-    blocks = n - n % 4
-    for i in range(0, blocks, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (_rotl32((k * c1) & 0xFFFFFFFF, 15) * c2) & 0xFFFFFFFF
-        h = (_rotl32(h ^ k, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
-    tail = data[blocks:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = (_rotl32((k * c1) & 0xFFFFFFFF, 15) * c2) & 0xFFFFFFFF
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-@F.pandas_udf(T.IntegerType())
-def _term_bucket(terms: pd.Series) -> pd.Series:
-    return terms.map(lambda t: murmur3_32(t.encode("utf-8")) % HASH_BUCKETS).astype("int32")
-
-
 def hashed_term_counts(docs: DataFrame, id_col: str, tokens_col: str) -> DataFrame:
-    """Keyword counts per document folded into ``HASH_BUCKETS`` hashed buckets.
-
-    The hash runs once per distinct term (a vectorised pandas UDF over the
-    vocabulary); the counts are then a join and an aggregation in Spark.
-    """
-    ship_package(docs.sparkSession)
-    counts = term_counts(docs, id_col, tokens_col)
-    buckets = counts.select("term").distinct().withColumn("bucket", _term_bucket("term"))
-    return (
-        counts.join(buckets, "term", "inner")
-        .groupBy(id_col, "bucket")
-        .agg(F.sum("tf").alias("count"))
-    )
+    """Keyword counts per document folded into ``HASH_BUCKETS`` hashed buckets."""
+    hashed = HashingTF(inputCol=tokens_col, outputCol="__tf", numFeatures=HASH_BUCKETS).transform(
+        docs.select(id_col, tokens_col).filter(F.col(tokens_col).isNotNull())
+    ).select(id_col, F.unwrap_udt("__tf").alias("__tf"))
+    pairs = hashed.select(id_col, F.explode(F.arrays_zip("__tf.indices", "__tf.values")).alias("__p"))
+    return pairs.groupBy(id_col, F.col("__p.indices").alias("bucket")).agg(F.sum("__p.values").cast("long").alias("count"))
 
 
 def frequency_index(df: DataFrame, id_col: str, value_col: str, out: str) -> DataFrame:

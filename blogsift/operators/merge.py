@@ -7,8 +7,9 @@ hot post) is reduced to one row per partition before it is shuffled.
 
 ``merge_into`` applies a batch to a table kept as immutable snapshots plus a
 merge log. The reduction it applies is associative and commutative, so the
-order of batches does not matter; a batch id already in the log is skipped,
-so re-running a merge on the same input changes nothing.
+order of batches does not matter. The log names the files that were merged, so
+re-running a merge on the same input changes nothing, and files added to a
+table since then are merged on their own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+_FILE = "__source_file"
+
 
 def latest_per_key(
     df: DataFrame,
@@ -51,8 +54,8 @@ def _read_log(spark: SparkSession, target_dir: str) -> list:
         log = spark.read.parquet(_log_path(target_dir))
     except AnalysisException:
         return []
-    # One row per applied batch: bounded by the number of merges, not the data.
-    return log.collect()
+    # One row per merge: bounded by the number of merges, not the data.
+    return log.select("seq", "snapshot").distinct().collect()
 
 
 def current_table(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -67,29 +70,40 @@ def current_table(spark: SparkSession, target_dir: str) -> DataFrame | None:
 def merge_into(
     target_dir: str,
     batch: DataFrame,
-    batch_id: str,
     combine: Callable[[DataFrame], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge ``batch`` into the table at ``target_dir`` and return the new table.
-
-    ``prepare`` turns raw batch rows into table rows; ``combine`` reduces the
-    union of table rows to one row per key and must be associative and
-    commutative. The new snapshot is written first and the log entry after it,
-    so a stop between the two leaves the previous snapshot current and a
-    re-run redoes the merge.
+    """Merge the rows of ``batch``'s new files into the table at ``target_dir`` and return the new table.
+
+    ``batch`` is a table as read from files that are added and never changed.
+    ``prepare`` turns its rows into table rows; ``combine`` reduces the union
+    of table rows to one row per key and must be associative and commutative.
+    The new snapshot is written first and the log entry after it, so a stop
+    between the two leaves the previous snapshot current and a re-run redoes
+    the merge.
     """
     spark = batch.sparkSession
     log = _read_log(spark, target_dir)
-    if any(r.batch_id == batch_id for r in log):
-        return current_table(spark, target_dir)
-    rows = prepare(batch) if prepare else batch
     current = current_table(spark, target_dir)
-    merged_input = rows if current is None else current.unionByName(rows)
-    merged = combine(merged_input)
+    rows = batch.withColumn(_FILE, F.concat_ws(
+        "|", "_metadata.file_path", F.col("_metadata.file_modification_time").cast("string")
+    ))
+    if log:
+        merged_files = spark.read.parquet(_log_path(target_dir)).select(F.col("file").alias(_FILE))
+        rows = rows.join(merged_files, _FILE, "left_anti")
+    new_files = rows.select(F.col(_FILE).alias("file")).distinct()
+    if log and new_files.isEmpty():
+        return current
+    added = prepare(rows.drop(_FILE))
+    merged = combine(added if current is None else current.unionByName(added))
     seq = 1 + max((r.seq for r in log), default=0)
     snapshot = f"{target_dir.rstrip('/')}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
+    # Written before the log names the files, and read from the same files as the snapshot.
+    entry = new_files.withColumns({"seq": F.lit(seq), "snapshot": F.lit(snapshot)}).coalesce(1).collect()
     merged.write.mode("errorifexists").parquet(snapshot)
-    entry = spark.createDataFrame([(batch_id, seq, snapshot)], "batch_id string, seq int, snapshot string")
-    entry.coalesce(1).write.mode("append").parquet(_log_path(target_dir))
+    if not entry:  # an empty first batch still makes a table
+        entry = [("", seq, snapshot)]
+    spark.createDataFrame(entry, "file string, seq int, snapshot string").coalesce(1).write.mode("append").parquet(
+        _log_path(target_dir)
+    )
     return spark.read.parquet(snapshot)

@@ -20,14 +20,13 @@ from blogsift.sources import feeds
 from blogsift.sources import json_lines as jl
 from blogsift.streaming import feed_ingest as fi
 from blogsift.streaming import repeat_counts as rc
-from blogsift.workspace import job_dir, load_table, write_table
+from blogsift.workspace import job_dir, load_table, table_pattern, write_table
 
 
 def _ingest(spark: SparkSession, data_dir: str, table: str, kind: str, out_dir: str | None,
             max_files: int | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, f"ingest_{table}")
-    fi.run_feed_ingest(spark, data_dir, out_dir, kind, file_glob=f"{table}.parquet",
-                       max_files_per_trigger=max_files)
+    fi.run_feed_ingest(spark, table_pattern(data_dir, table), out_dir, kind, max_files_per_trigger=max_files)
     return fi.read_records(spark, out_dir, kind)
 
 
@@ -102,8 +101,8 @@ def json_array_files_to_lines(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_comment_repeat_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running counts per (comment_content, author) over the comment table read as a stream."""
-    out_dir = job_dir(spark, "stream_comment_repeat_counts", out_dir)
-    rc.run_repeat_counts(spark, data_dir, out_dir, file_glob="blog_comments.parquet")
+    out_dir = out_dir or job_dir(spark, "stream_comment_repeat_counts")
+    rc.run_repeat_counts(spark, table_pattern(data_dir, "blog_comments"), out_dir)
     return rc.current_counts(spark, out_dir)
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from blogsift.functions.text import (
     INNER_TAG,
     SIMPLE_SCRIPT_STYLE,
-    WHOLE_SCRIPT,
-    WHOLE_STYLE,
+    WHOLE_SCRIPT_STYLE,
     parse_feed_time,
     url_host,
 )
@@ -63,8 +62,10 @@ def clean_html_thorough(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_crawled_posts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upsert the crawled posts into a current-posts table keyed by post id."""
     target_dir = target_dir or job_dir(spark, "merge_crawled_posts")
-    batch = _posts(spark, data_dir).select(*kw.POST_COLUMNS)
-    return merge_into(target_dir, batch, f"blog_posts:{data_dir}", kw.latest_posts)
+    return merge_into(
+        target_dir, load_table(spark, data_dir, "blog_posts"), kw.latest_posts,
+        prepare=lambda posts: posts.select(*kw.POST_COLUMNS),
+    )
 
 
 COMMENT_MERGE_COLUMNS = [
@@ -97,9 +98,7 @@ def merge_comment_fetches(spark: SparkSession, data_dir: str, target_dir: str |
     """Upsert fetched comments into a table keyed by comment id, collapsing re-fetches."""
     target_dir = target_dir or job_dir(spark, "merge_comment_fetches")
     batch = load_table(spark, data_dir, "blog_comments")
-    return merge_into(
-        target_dir, batch, f"blog_comments:{data_dir}", _combine_fetches, prepare=_fetch_rows
-    )
+    return merge_into(target_dir, batch, _combine_fetches, prepare=_fetch_rows)
 
 
 def prepare_post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +218,7 @@ def clean_sql(expr: str, thorough: bool = False) -> str:
     """The cleaning rules as a DuckDB expression over ``expr``."""
     s = f"replace(replace({expr}, '&gt;', '>'), '&lt;', '<')"
     if thorough:
-        s = f"regexp_replace(regexp_replace({s}, '{WHOLE_SCRIPT}', '', 'g'), '{WHOLE_STYLE}', '', 'g')"
+        s = f"regexp_replace({s}, '{WHOLE_SCRIPT_STYLE}', '', 'g')"
     else:
         s = f"regexp_replace({s}, '{SIMPLE_SCRIPT_STYLE}', '', 'g')"
     for _ in range(_SQL_TAG_PASSES):

@@ -20,6 +20,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A path pattern for one Parquet table, be it a file or a folder of part files.
+
+    File streams accept a single file only through a pattern.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir``; raises if it is unset."""
     path = spark.conf.get("spark.checkpoint.dir", None)
