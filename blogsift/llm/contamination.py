@@ -44,8 +44,10 @@ _TO_SPACE = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """Words without ASCII punctuation, A-Z lower-cased."""
-    return text.lower().translate(_TO_SPACE).split()
+    """Words of a UTF-8 text without ASCII punctuation; case does not count in any alphabet."""
+    # Bytes that are no UTF-8 stay as they are.
+    folded = text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+    return folded.translate(_TO_SPACE).split()
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
