@@ -33,11 +33,14 @@ _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Elements that say nothing about their text unless they have a class or id.
 _PLAIN = frozenset("p div li ul ol dl dt dd h1 h2 h3 h4 h5 h6 blockquote pre table tbody tr td th figure label button".split())
 
+# Quotes count after "=" only; what is left open runs to the end of the page, as in browsers.
+_ATTRIBUTES = r"""[^>=]*+(?:=(?:\s*"[^"]*(?:"|\Z)|\s*'[^']*(?:'|\Z)|)[^>=]*+)*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    # Quotes count after "=" only; what is left open runs to the end of the page, as in browsers.
-    r"|<(/?)([a-z][^\s/>]*)([^>=]*+(?:=(?:\s*\"[^\"]*(?:\"|\Z)|\s*'[^']*(?:'|\Z)|)[^>=]*+)*+)(?:>|\Z)"
+    # Of the elements whose content is left out, only svg can close itself.
+    rf"|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    r"|<(script|style|title|noscript|template|textarea|select|svg|iframe|object)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )

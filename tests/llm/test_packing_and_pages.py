@@ -72,6 +72,17 @@ def test_main_text(spark):
     assert got[1:4] == [(2, "", 0), (3, "", 0), (4, "", 0)]
 
 
+def test_text_after_icons_and_custom_elements_stays():
+    def texts(page):
+        return [b.text for b in main_text.blocks_of(page)]
+
+    for tag in ("svg-icon", "select-box", "object-view", "title-bar"):
+        assert texts(f"<p>One.</p><{tag} name='x'></{tag}><p>Two.</p>") == ["One.", "Two."]
+    for icon in ("<svg/>", '<svg class="x" />', "<svg\nlabel='a > b'/>", '<svg label="a/>b"><text>no</text></svg>', "<svg><path/></svg>"):
+        assert texts(f"<p>One {icon}two.</p><p>Three.</p>") == ["One two.", "Three."]
+    assert texts("<select><option>no</select><script/>no</script ><title>no</title>Yes") == ["Yes"]
+
+
 def test_held_out_example_pages():
     model = main_text.train(main_text.example_pages())
     pages = main_text.example_pages(100, seed=11)
