@@ -4,7 +4,8 @@ The items form a BM25 index. Every passage of every text is a query against
 it, and all items whose score reaches a share of their highest possible score
 are retrieved; the index skips blocks of items that cannot reach it (block-max
 WAND). A retrieved item counts as a leak if enough of the word triples of both
-its question and its answer stand in the passage.
+its question and its answer stand in the passage. A short one may also have one
+changed word, which can take all of its triples.
 
 Only the benchmark is sent to the tasks, in slices of limited size; texts are
 read once for each slice and never shuffled.
@@ -35,6 +36,8 @@ LEAST_WORDS = 5
 #: Largest text of the items that are indexed at once.
 SLICE_CHARS = 16_000_000
 
+#: With fewer words than this, one changed word can take more than half of the triples.
+_LEAST_TRIPLED = 8
 _BLOCK = 16
 _K1, _B = 1.2, 0.75
 #: Least share of an item's score that its rare terms hold beyond what LEAST_SCORE leaves open.
@@ -96,8 +99,7 @@ class BenchmarkIndex:
             at = terms[known]
             self.block_max[at, block] = np.maximum(self.block_max[at, block], weights[known])
             self.least_rare[block] = min(self.least_rare[block], LEAST_SCORE - weights[~known].sum() - 1e-5)
-        self.parts = [tuple(self._triples(self.word_ids(words_of(p.encode()))) for p in question_and_answer(text))
-                      for _, text, _ in split]
+        self.parts = [tuple(self.word_ids(words_of(p.encode())) for p in question_and_answer(text)) for _, text, _ in split]
 
     def word_ids(self, words: list[bytes]) -> np.ndarray:
         """Term numbers of words; the number after the last term stands for all others."""
@@ -110,10 +112,21 @@ class BenchmarkIndex:
             return np.array([-1 - ids[0] * size - ids[1]]) if len(ids) else np.empty(0, np.int64)
         return np.unique((ids[:-2] * size + ids[1:-1]) * size + ids[2:])
 
-    def _overlap(self, part: np.ndarray, triples: np.ndarray, pairs: np.ndarray) -> float:
+    def _overlap(self, part: np.ndarray, passage: np.ndarray, triples: np.ndarray, pairs: np.ndarray) -> float:
         if not len(part):
             return 1.0
-        return float(np.isin(part, pairs if part[0] < 0 else triples).mean())
+        share = float(np.isin(self._triples(part), pairs if len(part) < 3 else triples).mean())
+        if share < LEAST_OVERLAP and 3 <= len(part) < _LEAST_TRIPLED:
+            words = self._words_in_place(part, passage)
+            if words >= len(part) - 1:
+                return words / len(part)
+        return share
+
+    @staticmethod
+    def _words_in_place(part: np.ndarray, passage: np.ndarray) -> int:
+        """Most words of the part that stand in the passage at their distances from each other."""
+        padded = np.pad(passage, len(part), constant_values=-1)
+        return int((np.lib.stride_tricks.sliding_window_view(padded, len(part)) == part).sum(axis=1).max())
 
     def leaks(self, texts: list[bytes | None]) -> Iterator[tuple[int, int, float, float, float]]:
         """(index of text, item_id, score, question overlap, answer overlap) of every leak, best passage each."""
@@ -161,7 +174,7 @@ class BenchmarkIndex:
                     size = len(self.ids) + 1
                     triples = self._triples(passage)
                     pairs = np.concatenate([-1 - passage[:-1] * size - passage[1:], -1 - passage * size - (size - 1)])
-                question, answer = (self._overlap(part, triples, pairs) for part in self.parts[item])
+                question, answer = (self._overlap(part, passage, triples, pairs) for part in self.parts[item])
                 if min(question, answer) >= LEAST_OVERLAP:
                     yield item, (score, question, answer)
 
