@@ -1,11 +1,10 @@
 """Removal of long passages that also stand elsewhere in the corpus.
 
-The corpus is its own reference, in the manner of relative Lempel-Ziv parsing:
-every text is cut into blocks at places that its content alone determines, and
-a block that the reference holds twice extends the current factor. All of a
-copied passage's inner blocks are cut alike wherever it stands, so a factor is
-found with one row per block. Only where a factor ends do blocks differ; there
-the single windows are compared.
+Every text is cut into blocks at places that its content alone determines, and
+equal blocks are counted over the whole corpus. All of a copied passage's inner
+blocks are cut alike wherever it stands, so they are found with one row per
+block. Only at the ends of a passage do blocks differ; there the single windows
+are compared.
 
 In detail: each window of ``size`` words has a smallest seed (hash of half a
 window). Neighbouring windows that share it form a block. Two equal windows
