@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover
@@ -99,28 +100,73 @@ def test_cosine_six_docs(spark):
     assert round(pairs[(1, 2)], 6) == 0.631607 == round(pairs[(2, 1)], 6)
     assert (3, 4) not in pairs and (4, 5) not in pairs
     assert math.isclose(pairs[(1, 1)], 1.0)
-    nearest = {r.post_id: r.nearest_post_id for r in sim.nearest(docs, sim.mask_similarity(sim.cosine_pairs(w))).collect()}
+    nearest = {r.post_id: r.nearest_post_id for r in sim.nearest(docs, w).collect()}
     assert nearest == {1: 2, 2: 1, 3: None, 4: None, 5: None, 6: None}
     real = kw.tfidf(docs, "post_id", "keywords", mode="real")
     rp = {(r.post_id, r.other_id): r.cosine for r in sim.cosine_pairs(real).collect()}
     assert round(rp[(3, 4)], 6) == 0.462709 and round(rp[(4, 5)], 6) == 1.0
-    near_real = {r.post_id: r.nearest_post_id
-                 for r in sim.nearest(docs, sim.mask_similarity(sim.cosine_pairs(real))).collect()}
+    near_real = {r.post_id: r.nearest_post_id for r in sim.nearest(docs, real).collect()}
     assert near_real == {1: 2, 2: 1, 3: 4, 4: 3, 5: 3, 6: None}
 
 
-def test_salted_join_matches_plain(spark, monkeypatch):
-    docs = spark.createDataFrame(
-        [(i, (["hot", "hot"] if i else ["cold"]) + [f"t{i % 7}", f"u{i % 3}"]) for i in range(60)],
-        "post_id long, keywords array<string>")
-    w = kw.tfidf(docs, "post_id", "keywords", mode="smooth")
-    broadcast = sorted((r.post_id, r.other_id, round(r.cosine, 9)) for r in sim.cosine_pairs(w).collect())
-    monkeypatch.setattr(sim, "BROADCAST_ROWS", 0)
-    plain = sorted((r.post_id, r.other_id, round(r.cosine, 9)) for r in sim.cosine_pairs(w).collect())
-    monkeypatch.setattr(sim, "SALT_BLOCK", 4)
-    salted = sorted((r.post_id, r.other_id, round(r.cosine, 9)) for r in sim.cosine_pairs(w).collect())
-    assert plain == salted == broadcast
-    assert len(plain) > 59 * 59
+def common_term_weights(spark):
+    """Posts of five subjects, one term in nearly all of them, copies, and posts without weights."""
+    draw = random.Random(2)
+    rows = []
+    for i in range(150):
+        words = draw.sample(range(12), 5)
+        rows += [(i, f"s{i % 5}-{k}", draw.choice([1.0, 2.0, 3.0])) for k in words]
+        rows += [(i, "everywhere", draw.choice([0.5, 4.0]))] if i % 10 else []
+    rows += [(200 + i, t, 3 * w) for i, t, w in rows if i < 9]
+    return spark.createDataFrame(rows + [(300, "everywhere", 0.0), (301, "alone", 1.0)], "post_id long, term string, weight double")
+
+
+def brute_cosines(weights):
+    vectors = {}
+    for r in weights.filter("weight <> 0").collect():
+        vectors.setdefault(r.post_id, {})[r.term] = r.weight
+    norms = {i: math.sqrt(sum(w * w for w in v.values())) for i, v in vectors.items()}
+    dots = {(a, b): sum(w * vb[t] for t, w in va.items() if t in vb) for a, va in vectors.items() for b, vb in vectors.items()}
+    return {(a, b): round(dot / norms[a] / norms[b], 9) for (a, b), dot in dots.items() if dot}
+
+
+def test_pairs_and_nearest_with_a_term_in_most_posts(spark, monkeypatch):
+    monkeypatch.setattr(sim, "BLOCK_POSTS", 8)
+    monkeypatch.setattr(sim, "ASKED_POSTS", 32)
+    monkeypatch.setattr(sim, "_HELD", 100)
+    weights = common_term_weights(spark)
+    want = brute_cosines(weights)
+    got = sim.cosine_pairs(weights).collect()
+    assert len(got) == len(want)
+    assert all(math.isclose(want[r.post_id, r.other_id], r.cosine, abs_tol=2e-9) for r in got)
+    posts = weights.select("post_id").distinct()
+    for ceiling in (0.99, None):
+        best = {}
+        for (a, b), cosine in want.items():
+            if a != b and cosine <= (ceiling or 2):
+                best[a] = min(best.get(a, (0, 0)), (-cosine, b))
+        for r in sim.nearest(posts, weights, ceiling).collect():
+            cosine, other = best.get(r.post_id, (None, None))
+            assert (r.nearest_post_id, r.cosine) == (other, cosine and -cosine), r
+
+
+def test_blocks_without_a_better_match_are_not_asked(spark):
+    """Two subjects: no post is sent to the other one's block."""
+    import pyarrow as pa
+
+    def table(rows, **more):
+        return pa.table({"id": [r[0] for r in rows], "terms": [r[1] for r in rows], "weights": [r[2] for r in rows], **more})
+
+    asked = table([(1, [10, 11], [0.8, 0.6]), (2, [20, 21], [0.6, 0.8])], cosine=[0.9, 0.5], block=pa.array([0, 1], pa.int32()))
+    summaries = pa.table({"block": pa.array([0, 1, 2], pa.int32()), "terms": [[10, 11], [20, 21], [11, 21]],
+                          "weights": [[0.8, 0.6], [0.6, 0.8], [0.7, 0.7]]})
+    assert sim._blocks_to_ask(asked, summaries).to_pylist() == [{"id": 2, "block": 2}]
+
+
+def test_no_posts(spark):
+    weights = spark.createDataFrame([], "post_id long, term string, weight double")
+    assert sim.cosine_pairs(weights).collect() == []
+    assert sim.nearest(weights.select("post_id"), weights).collect() == []
 
 
 def test_hashing_matches_mllib(spark):
