@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -99,18 +100,51 @@ def test_wcss_law(spark, scratch_dir):
     assert after <= before + 1e-9
 
 
-def test_kernel_and_join_paths_agree(spark, scratch_dir, monkeypatch):
-    rows = [(i, [float((i * 7) % 11), float((i * 3) % 5), 0.0 if i % 4 else 2.0, float(i % 2)]) for i in range(50)]
-    dense = spark.createDataFrame(rows, "vec_id long, vec array<double>")
-    long = dense.select(F.col("vec_id").alias("id"), F.posexplode("vec").alias("dim", "value")) \
-        .filter("value != 0").withColumn("dim", F.col("dim").cast("long"))
-    ids = dense.select(F.col("vec_id").alias("id"))
-    kernel = km.kmeans_sparse(long, ids, scratch_dir + "/k", k=5, seed=11)
-    monkeypatch.setattr(km, "DENSE_CENTRES_LIMIT", 0)
-    joined = km.kmeans_sparse(long, ids, scratch_dir + "/j", k=5, seed=11)
-    a = {r.id: (r.cluster, round(r.distance, 9)) for r in kernel.assignments.collect()}
-    b = {r.id: (r.cluster, round(r.distance, 9)) for r in joined.assignments.collect()}
-    assert a == b and kernel.iterations == joined.iterations
+def test_sparse_run_matches_plain_lloyd(spark, scratch_dir):
+    """Same seeds, clusters and iterations as a plain loop; with repeated vectors, zero vectors and one common dimension."""
+    draw = random.Random(3)
+    vectors = {i: {} if i % 20 == 0 else {0: 5.0, draw.randint(1, 3): 9.0, draw.randint(4, 60): 1.0 + i % 3} for i in range(120)}
+    vectors |= {200 + i: vectors[i] for i in range(30)}
+    long = spark.createDataFrame([(i, d, v) for i, e in vectors.items() for d, v in e.items()], "id long, dim long, value double")
+    ids = spark.createDataFrame([(i,) for i in vectors], "id long")
+    order = {r.id: r.h for r in ids.withColumn("h", km._seed_order("id", 11)).collect()}
+    seeds, seen = [], set()
+    for i in sorted(order, key=order.get):
+        if (key := frozenset(vectors[i].items())) not in seen:
+            seen.add(key)
+            seeds.append(i)
+    centres = [dict(vectors[i]) for i in seeds[:5]]
+
+    def distance(v, c):
+        return sum((v.get(d, 0.0) - c.get(d, 0.0)) ** 2 for d in v.keys() | c.keys())
+
+    for iterations in range(1, km.MAX_ITERATIONS + 1):
+        groups = [[] for _ in centres]
+        for v in vectors.values():
+            groups[min(range(5), key=lambda i: (round(distance(v, centres[i]), 9), i))].append(v)
+        new = [{d: sum(v.get(d, 0.0) for v in g) / len(g) for d in {d for v in g for d in v}} if g else c for g, c in zip(groups, centres)]
+        shift = max(map(distance, centres, new)) ** 0.5
+        centres = new
+        if shift <= km.TOLERANCE:
+            break
+    run = km.kmeans_sparse(long, ids, scratch_dir + "/run", k=5, seed=11)
+    assert run.iterations == iterations and math.isclose(run.last_shift, shift, abs_tol=1e-9)
+    rows = run.assignments.collect()
+    assert len(rows) == len(vectors)
+    for r in rows:
+        assert math.isclose(r.distance, min(distance(vectors[r.id], c) for c in centres) ** 0.5, abs_tol=1e-6)
+
+
+def test_seeds_are_distinct_vectors(spark):
+    points = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(5000)], "id long, vec array<double>")
+    assert sorted(km.random_dense_seeds(points, "id", 10, 1)) == [[0.0, 1.0], [1.0, 1.0], [2.0, 1.0]]
+
+
+def test_no_points(spark, scratch_dir):
+    long = spark.createDataFrame([], "id long, dim long, value double")
+    assert km.kmeans_sparse(long, long.select("id"), scratch_dir + "/none").assignments.collect() == []
+    dense = spark.createDataFrame([], "id long, vec array<double>")
+    assert km.kmeans_dense(dense, "id")[0].collect() == []
 
 
 def test_unequal_lengths_use_shorter_length(spark):
