@@ -122,8 +122,8 @@ def idf_modes(docs: DataFrame, id_col: str, tokens_col: str) -> DataFrame:
 def tfidf(docs: DataFrame, id_col: str, tokens_col: str, mode: str = "floor") -> DataFrame:
     """Long form ``(id, term, tf, weight)`` with weight = tf * idf; zero weights kept."""
     counts = term_counts(docs, id_col, tokens_col)
-    vocab = vocabulary(docs, id_col, tokens_col, mode).select("term", "idf")
-    joined = counts.join(vocab, "term", "inner")
+    vocab = vocabulary(docs, id_col, tokens_col, mode).select("term", "df", "idf")
+    joined = looked_up(counts, vocab, "term", "df")
     return joined.select(
         id_col, "term", "tf", (F.col("tf").cast("double") * F.col("idf")).alias("weight")
     )
@@ -149,10 +149,44 @@ def keyword_postings(docs: DataFrame, id_col: str, tokens_col: str) -> DataFrame
     return grouped.withColumn("n_posts", F.size("post_ids").cast("long"))
 
 
-def keyword_topics(postings: DataFrame) -> DataFrame:
-    """Terms whose posting lists are equal, merged into one topic."""
-    topics = postings.groupBy("post_ids").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    return topics.withColumn("n_terms", F.size("terms").cast("int"))
+def keyword_topics(docs: DataFrame, id_col: str, tokens_col: str) -> DataFrame:
+    """Terms that occur in exactly the same documents, merged into one topic.
+
+    Terms are grouped by a fingerprint of their documents (how many, and two
+    sums modulo 2 of 64-bit hashes), which does not depend on their order and is
+    summed before the shuffle. Only one term per topic then gets its list.
+    """
+    pairs = docs.select(id_col, F.explode(tokens_col).alias("term")).distinct()
+    marks = [F.bit_xor(F.xxhash64(F.lit(i), id_col)).alias(f"mark{i}") for i in (1, 2)]
+    terms = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("n"), *marks)
+    topics = terms.groupBy("n", "mark1", "mark2").agg(F.sort_array(F.collect_list("term")).alias("terms")).select(
+        F.col("terms")[0].alias("term"), "terms"
+    )
+    lists = pairs.join(topics.select("term"), "term", "left_semi").groupBy("term").agg(
+        F.sort_array(F.collect_list(id_col)).alias("post_ids")
+    )
+    return lists.join(topics, "term").select("post_ids", "terms", F.size("terms").cast("int").alias("n_terms"))
+
+
+# Keys whose rows are looked up apart from the others.
+FREQUENT_KEYS = 1000
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str, count_col: str) -> DataFrame:
+    """``rows`` with the columns of ``table`` (one row per ``key``), null where it has none.
+
+    ``count_col`` tells how many rows have each key. The most frequent keys, of
+    which there are at most ``FREQUENT_KEYS``, are sent to the rows, wherever
+    those are; only the rest is shuffled by key. So no task gets all rows of an
+    author, URL or term that most rows have. Rows without a key stay in place.
+    """
+    found = [c for c in table.columns if c not in (key, count_col)]
+    frequent = F.broadcast(table.orderBy(F.col(count_col).desc(), key).limit(FREQUENT_KEYS).drop(count_col))
+    rest = rows.join(frequent, key, "left_anti")
+    none = [F.lit(None).cast(table.schema[c].dataType).alias(c) for c in found]
+    return rows.join(frequent, key).unionByName(
+        rest.where(F.col(key).isNotNull()).join(table.drop(count_col), key, "left")
+    ).unionByName(rest.where(F.col(key).isNull()).select("*", *none))
 
 
 def term_index(vocab: DataFrame) -> DataFrame:
@@ -165,9 +199,9 @@ def term_index(vocab: DataFrame) -> DataFrame:
 def binary_bag_of_words(docs: DataFrame, id_col: str, tokens_col: str) -> DataFrame:
     """``(id, term_index, term)`` for every distinct term present in a document."""
     vocab = document_frequency(docs, id_col, tokens_col)
-    index = term_index(vocab).select("term", "term_index")
+    index = term_index(vocab).select("term", "df", "term_index")
     present = docs.select(id_col, F.explode(tokens_col).alias("term")).distinct()
-    return present.join(index, "term", "inner").select(id_col, "term_index", "term")
+    return looked_up(present, index, "term", "df").select(id_col, "term_index", "term")
 
 
 def hashed_term_counts(docs: DataFrame, id_col: str, tokens_col: str) -> DataFrame:
@@ -185,18 +219,17 @@ def frequency_index(df: DataFrame, id_col: str, value_col: str, out: str) -> Dat
         F.count(F.lit(1)).alias("__n")
     )
     index = dense_index(counts, [F.col("__n").desc(), F.col(value_col).asc()], out=out)
-    return df.select(id_col, value_col).join(index.select(value_col, out), value_col, "left") \
-        .select(id_col, value_col, out)
+    return looked_up(df.select(id_col, value_col), index, value_col, "__n").select(id_col, value_col, out)
 
 
 def first_seen_index(df: DataFrame, id_col: str, value_col: str, order_col: str, out: str) -> DataFrame:
     """0-based index of each non-null value by its earliest ``order_col``, ties by value."""
     first = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(
-        F.min(order_col).alias("__first")
+        F.min(order_col).alias("__first"), F.count(F.lit(1)).alias("__n")
     )
     index = dense_index(first, [F.col("__first").asc(), F.col(value_col).asc()], out=out)
-    return df.select(id_col, value_col).join(index.select(value_col, out), value_col, "left") \
-        .select(id_col, value_col, out)
+    index = index.drop("__first")
+    return looked_up(df.select(id_col, value_col), index, value_col, "__n").select(id_col, value_col, out)
 
 
 def field_tfidf(

@@ -84,29 +84,8 @@ def with_global_row_number(
     )
 
 
-def with_cumulative_sum(
-    df: DataFrame,
-    order: Sequence[Column],
-    weight: str,
-    out: str = "cumulative",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add the running sum of ``weight`` up to and including each row in ``order``."""
-    numbered = _numbered(df, order, num_partitions)
-    local = F.sum(weight).over(
-        Window.partitionBy(_PID).orderBy("__local").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-    )
-    offsets = _offsets(numbered, F.sum(weight))
-    joined = numbered.withColumn("__acc", local).join(F.broadcast(offsets), _PID, "inner")
-    return joined.withColumn(out, F.col(_OFFSET) + F.col("__acc")).drop(
-        _PID, _OFFSET, "__local", "__acc"
-    )
-
-
-# Histograms up to this many distinct values are ranked in one task.
-SMALL_HISTOGRAM = 200_000
+# Accuracy of the sketch that proposes values near a quantile.
+SKETCH = 10_000
 
 
 def exact_quantile(
@@ -116,30 +95,34 @@ def exact_quantile(
 
     With the n non-null values sorted ascending, returns one row ``(n, limit)``
     where ``limit`` is the value at 1-based rank ceil(p * n), computed with
-    integer arithmetic so no rounding moves the rank. The values are first
-    reduced to a histogram of distinct values (map-side partial counts). A
-    histogram of at most ``SMALL_HISTOGRAM`` rows, checked with a count, is
-    ranked by one window in a single task; a larger one by the distributed
-    cumulative count above.
+    integer arithmetic so no rounding moves the rank.
+
+    No values are sorted or ranked. A quantile sketch proposes one value just
+    below and one just above the rank. Counting the rows around both shows that
+    one of them is the answer, or leaves a range some thousand times smaller for
+    the next step. ``df`` is read twice a step, so it should be durable.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    values = df.select(F.col(col).alias("value")).filter(F.col("value").isNotNull())
-    hist = values.groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
-    if hist.count() <= SMALL_HISTOGRAM:
-        ordered = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = hist.select(
-            "value", "cnt", F.sum("cnt").over(ordered).alias("cum"), F.sum("cnt").over(Window.partitionBy()).alias("n")
-        )
-        rank = F.floor((F.col("n") * F.lit(numerator) + F.lit(denominator - 1)) / F.lit(denominator))
-        hit = cum.filter(F.col("cum") >= rank).agg(F.min("value").alias("limit"), F.max("n").alias("n"))
-        return hit.select(F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.col("limit").cast("double"))
-    cum = with_cumulative_sum(hist, [F.col("value").asc()], "cnt", out="cum")
-    n = cum.agg(F.sum("cnt")).scalar()
-    rank = F.floor((n * F.lit(numerator) + F.lit(denominator - 1)) / F.lit(denominator))
-    limit = cum.filter(F.col("cum") >= rank).agg(F.min("value")).scalar()
-    return df.sparkSession.range(1).select(
-        F.coalesce(n, F.lit(0)).cast("long").alias("n"), limit.cast("double").alias("limit")
-    )
+    inside = df.select(F.col(col).cast("double").alias("v")).where("v IS NOT NULL")
+    total = n = inside.count()
+    rank = max(1, -(-total * numerator // denominator))
+    limit, v = None, F.col("v")
+    while limit is None and n:
+        near = [min(1.0, max(0.0, rank / n + side / SKETCH)) for side in (-2, 2)]
+        low, high = inside.agg(F.percentile_approx("v", near, SKETCH)).first()[0]
+        under_low, to_low, under_high, to_high = inside.agg(
+            *[F.count_if(c) for c in (v < low, v <= low, v < high, v <= high)]
+        ).first()
+        if under_low < rank <= to_low:
+            limit = low
+        elif under_high < rank <= to_high:
+            limit = high
+        elif rank <= under_low:
+            inside, n = inside.where(v < low), under_low
+        elif rank <= under_high:
+            inside, n, rank = inside.where((v > low) & (v < high)), under_high - to_low, rank - to_low
+        else:
+            inside, n, rank = inside.where(v > high), n - to_high, rank - to_high
+    return df.sparkSession.createDataFrame([(total, limit)], "n long, limit double")
 
 
 def dense_index(

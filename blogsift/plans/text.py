@@ -133,7 +133,7 @@ def keyword_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords with identical posting lists merged into topics."""
-    return kw.keyword_topics(keyword_inverted_index(spark, data_dir))
+    return kw.keyword_topics(post_keywords(spark, data_dir), "post_id", "keywords")
 
 
 def binary_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

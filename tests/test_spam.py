@@ -69,6 +69,29 @@ def test_exact_quantile_rank(spark, n, expected):
     assert row.n == n and row.limit == expected
 
 
+def test_exact_quantile_of_many_values(spark):
+    """More than 200,000 distinct values, half of all rows in one, far outliers, nulls; several steps."""
+    v = F.when(F.col("id") % 2 == 0, 0.25).when(F.col("id") % 1001 == 0, F.col("id") * 1e300).otherwise(1 / (F.col("id") + 1))
+    df = spark.range(600_000).select(F.when(F.col("id") % 50 != 49, v).alias("v"))
+    values = sorted(r.v for r in df.where("v IS NOT NULL").collect())
+    assert len(set(values)) > 200_000
+    for numerator in (0, 1, 40, 50, 98, 99, 100):
+        rank = max(1, -(-len(values) * numerator // 100))
+        assert tuple(exact_quantile(df, "v", numerator).first()) == (len(values), values[rank - 1])
+
+
+def test_exact_quantile_with_a_coarse_sketch(spark, monkeypatch):
+    monkeypatch.setattr("blogsift.operators.ranking.SKETCH", 20)
+    df = spark.range(5000).select(((F.col("id") * 7919) % 4001).cast("double").alias("v"))
+    values = sorted(r.v for r in df.collect())
+    for numerator in (3, 50, 98):
+        assert exact_quantile(df, "v", numerator).first().limit == values[-(-5000 * numerator // 100) - 1]
+
+
+def test_exact_quantile_without_values(spark):
+    assert tuple(exact_quantile(spark.createDataFrame([(None,)], "v double"), "v").first()) == (0, None)
+
+
 def test_global_row_number_matches_sort(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k")).repartition(7)
     ranked = with_global_row_number(df, [F.col("k").desc()], out="pos", num_partitions=6)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover
@@ -169,6 +170,32 @@ def test_no_posts(spark):
     assert sim.nearest(weights.select("post_id"), weights).collect() == []
 
 
+def test_lookups_with_one_key_in_most_rows(spark, monkeypatch):
+    """One author in most rows, many rows without an author; frequent and rare authors take different ways."""
+    monkeypatch.setattr(kw, "FREQUENT_KEYS", 2)
+    rows = [(i, None if i % 5 == 0 else f"a{i % 13}" if i % 7 == 0 else "most", i % 17) for i in range(500)]
+    df = spark.createDataFrame(rows, "post_id long, author string, seen long")
+    counts = Counter(a for _, a, _ in rows if a)
+    order = {a: k for k, (a, _) in enumerate(sorted(counts.items(), key=lambda e: (-e[1], e[0])))}
+    got = kw.frequency_index(df, "post_id", "author", "ix").collect()
+    assert sorted(map(tuple, got)) == sorted(((i, a, order.get(a)) for i, a, _ in rows), key=lambda r: r[0])
+    first = {a: min(s for _, b, s in rows if b == a) for a in counts}
+    order = {a: k for k, (a, _) in enumerate(sorted(first.items(), key=lambda e: (e[1], e[0])))}
+    got = kw.first_seen_index(df, "post_id", "author", "seen", "ix").collect()
+    assert sorted(map(tuple, got)) == sorted(((i, a, order.get(a)) for i, a, _ in rows), key=lambda r: r[0])
+
+
+def test_topics_with_equal_and_nearly_equal_sets(spark):
+    docs = {i: ["every", "also"] + (["most", "too"] if i != 7 else ["rest"]) + ([f"t{i % 3}"] * 2) for i in range(40)}
+    df = spark.createDataFrame(list(docs.items()), "post_id long, keywords array<string>")
+    sets: dict = {}
+    for term in {t for ts in docs.values() for t in ts}:
+        sets.setdefault(tuple(i for i, ts in docs.items() if term in ts), []).append(term)
+    got = {tuple(r.post_ids): (r.terms, r.n_terms) for r in kw.keyword_topics(df, "post_id", "keywords").collect()}
+    assert got == {ids: (sorted(terms), len(terms)) for ids, terms in sets.items()}
+    assert kw.keyword_topics(df.where("false"), "post_id", "keywords").collect() == []
+
+
 def test_hashing_matches_mllib(spark):
     posts = jobs.prepared_posts(spark, data_dir("sf0.001"))
     mine = {(r.post_id, r.bucket): r["count"] for r in kw.hashed_term_counts(posts, "post_id", "keywords").collect()}
