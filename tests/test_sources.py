@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
+from blogsift.sources import feeds
 from blogsift.sources import json_lines as jl
 from blogsift.sources.seeds import seed_urls
 
@@ -42,3 +45,57 @@ def test_json_lines_keep_bad_lines_as_null_rows(spark, scratch_dir):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([("a", None, "x"), (None, None, None)], key=str)
     dropped = jl.drop_corrupt(jl.read_json_lines(spark, path, jl.COMMENT_SCHEMA), drop_rows=True)
     assert [tuple(r) for r in dropped.collect()] == [("a", None, "x")]
+
+
+@pytest.mark.parametrize(("body", "entries"), [
+    ("<feed><entry><id>1</id></entry></feed>", 1),
+    ('﻿<?xml version="1.0"?>\n<!DOCTYPE feed>\n<feed xmlns="http://www.w3.org/2005/Atom"><entry/><entry/></feed>\n<!-- end -->', 2),
+    ("<feed/>", 0),
+    ("<feed><entry/></feed><feed><entry/></feed>", None),
+    ("<feed/>junk", None), ("junk<feed/>", None), ("<feed/><entry/>", None), ("<feed/>&amp;", None),
+    ("<html/>", None), ("<feed><entry></feed>", None), ("", None),
+])
+def test_only_one_well_formed_feed_gives_rows(spark, body, entries):
+    """Bodies made up for the test."""
+    fetches = spark.createDataFrame([(1, "u", None, 200, body)], feeds.FETCH_SCHEMA)
+    row = feeds.parse_fetches(fetches).first()
+    assert (row.reason is None) == (entries is not None)
+    assert entries is None or len(row.feed.entry or []) == entries
+
+
+def test_only_single_json_objects_are_lines(spark):
+    """Lines made up for the test."""
+    good = ['{"author":"a"}', '{"author":"a"} , ', '{"author":"}"}', "{}"]
+    bad = ['{"author":"a"}} junk', '{"author":"a"}}', '{"author":"a"}] junk', '{"author":"a"},{"author":"b"}', '{"author":"a"', "null", '"{}"', "[{}]"]
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(good + bad)], "file string, line_no long, line string")
+    kept, rest = jl.split_comment_lines(lines)
+    assert sorted(r.line_no for r in kept.collect()) == list(range(len(good)))
+    assert sorted(r.line for r in rest.collect()) == sorted(bad)
+
+
+def test_only_whole_json_arrays_are_documents(spark):
+    """Files made up for the test."""
+    texts = {"good": '{"author":"a"}\n]', "brace": '{"author":"a"}]} junk', "bracket": '{"author":"a"}]] junk', "two": '{"author":"a"}],[1]'}
+    rows = [(f, 1, "[") for f in texts] + [(f, 2, t) for f, t in texts.items()]
+    found, failed = jl.json_array_documents(spark.createDataFrame(rows, "file string, line_no long, line string"))
+    assert [tuple(r)[:2] for r in found.collect()] == [("good", 1)]
+    assert {r.file for r in failed.collect()} == texts.keys() - {"good"}
+
+
+def test_files_with_text_after_the_json(spark, scratch_dir):
+    """Made-up files: a stray brace ends no object."""
+    schema = "a string"
+    texts = {"one": '{"a":"x"}', "stray": '{"a":"x"}} junk', "list": '[{"a":"y"},\n{"a":"z"}]', "after": '[{"a":"y"}]} junk'}
+    for name, text in texts.items():
+        os.makedirs(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/file.json", "w", encoding="utf-8") as file:
+            file.write(text)
+    fields = spark.createDataFrame([], schema).schema
+
+    def read(reader, name):
+        return [(r.a, r[jl.CORRUPT]) for r in reader(spark, f"{scratch_dir}/{name}", fields).collect()]
+
+    assert read(jl.read_json_lines, "one") == [("x", None)] == read(jl.read_json_documents, "one")
+    assert read(jl.read_json_lines, "stray") == [(None, texts["stray"])] == read(jl.read_json_documents, "stray")
+    assert read(jl.read_json_documents, "list") == [("y", None), ("z", None)]
+    assert read(jl.read_json_documents, "after") == [(None, texts["after"])]
