@@ -21,13 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINEAR_FEATURES = ("count", "blacklist_count", "num_of_links")
 CLASSIFIER_FEATURES = ("num_of_links", "blacklist_count", "count")
+# Buckets of hashed words (2^16).
+TEXT_BUCKETS = 65536
 LEARNING_RATE = 0.03
 TOLERANCE = 1e-9
 MAX_ITERATIONS = 5000
@@ -126,6 +128,55 @@ def least_squares(stats: LinearStats) -> tuple[np.ndarray, float]:
     return coef, stats.cost(coef)
 
 
+def fit_logistic(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 50) -> list[float]:
+    """Intercept and weights of an unpenalised logistic regression, by Newton's method.
+
+    Each step is one aggregation of the gradient and the curvature, so a few
+    passes reach the maximum of the likelihood. Where the classes can be
+    separated there is none; the weights then stay at the last step.
+    """
+    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
+    k = len(xs)
+    y, weights, best = F.col(label).cast("double"), np.zeros(k), -np.inf
+    step = np.zeros(k)
+    for _ in range(max_iter):
+        z = sum((F.lit(float(w)) * x for w, x in zip(weights + step, xs)), F.lit(0.0))
+        p = 1 / (1 + F.exp(-z))
+        # ln p(y) without overflow for either label
+        likelihood = F.sum(y * z - F.greatest(z, F.lit(0.0)) - F.log1p(F.exp(-F.abs(z))))
+        row = df.agg(
+            likelihood, *[F.sum((y - p) * x) for x in xs],
+            *[F.sum(p * (1 - p) * xs[i] * xs[j]) for i in range(k) for j in range(i, k)],
+        ).first()
+        if row[0] is None:
+            raise ValueError("no training rows")
+        if row[0] < best - 1e-9 * abs(best):
+            step = step / 2
+            continue
+        gained, best, weights = row[0] - best, row[0], weights + step
+        curvature = np.zeros((k, k))
+        curvature[np.triu_indices(k)] = row[1 + k :]
+        curvature = np.maximum(curvature, curvature.T)
+        step = np.linalg.lstsq(curvature, np.array(row[1 : 1 + k]), rcond=1e-12)[0]
+        if gained <= 1e-10 * abs(best) or np.abs(step).max() <= 1e-8:
+            break
+    return weights.tolist()
+
+
+def text_tokens(text: Column) -> Column:
+    """Lower-case runs of ASCII letters, digits and underscores."""
+    return F.filter(F.split(F.lower(text), "[^a-z0-9_]+"), lambda w: w != "")
+
+
+def fit_text_classifier(train: DataFrame) -> PipelineModel:
+    """Logistic regression on the hashed, weighted words of ``(words, label)``."""
+    return Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=TEXT_BUCKETS),
+        IDF(inputCol="counts", outputCol="features", minDocFreq=2),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+    ]).fit(train.withColumn("label", F.col("label").cast("double")))
+
+
 def train_test_split(df: DataFrame, keys: Sequence[str], seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Add ``split`` ('train' or 'test') from a seeded hash of each row's key."""
     buckets = 10000

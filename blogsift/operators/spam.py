@@ -52,7 +52,7 @@ def count_repeats(df: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def spam_features(comments: DataFrame, known_spam: DataFrame) -> DataFrame:
+def spam_features(comments: DataFrame, known_spam: DataFrame, blacklist: Sequence[str] = BLACKLIST) -> DataFrame:
     """Distinct comments with repeat count, link count, blacklist count and anonymous flag."""
     groups = count_repeats(valid_comments(union_labelled(comments, known_spam)))
     return groups.select(
@@ -61,7 +61,7 @@ def spam_features(comments: DataFrame, known_spam: DataFrame) -> DataFrame:
         "spam",
         is_blacklisted_author("author").alias("is_anonymous"),
         count_links("comment_content").alias("num_of_links"),
-        count_blacklist("comment_content", BLACKLIST).alias("blacklist_count"),
+        count_blacklist("comment_content", blacklist).alias("blacklist_count"),
         F.col("count").cast("long").alias("count"),
     )
 
@@ -140,9 +140,11 @@ def flag_spam(scored: DataFrame, limit: Column | float | None = None) -> DataFra
     return scored.withColumn("spam", F.col("spam_factor") >= limit)
 
 
-def scored_comments(comments: DataFrame, known_spam: DataFrame, plain_mean: bool = False) -> DataFrame:
+def scored_comments(
+    comments: DataFrame, known_spam: DataFrame, plain_mean: bool = False, blacklist: Sequence[str] = BLACKLIST
+) -> DataFrame:
     """The scored table: scaled features, ``spam_factor`` and weak ``label`` per group."""
-    scored = score_comments(spam_features(comments, known_spam), plain_mean)
+    scored = score_comments(spam_features(comments, known_spam, blacklist), plain_mean)
     return weak_label(scored)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogsift.operators import keywords as kw
-from blogsift.operators import spam
+from blogsift.operators import models, spam
 from blogsift.plans.similarity import enrich_with_nearest
 from blogsift.plans.spam import SCORED_COLUMNS
 from blogsift.sources import feeds
@@ -50,6 +50,17 @@ def stream_comment_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str
     return _ingest(spark, data_dir, "comment_feeds", fi.COMMENTS, out_dir, max_files=1)
 
 
+def feed_fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed fetch that ingestion sets aside, with the reason, so that it can be queued again."""
+    posts, comments = (
+        feeds.quarantined(feeds.parse_fetches(load_table(spark, data_dir, table))).select(
+            F.lit(kind).alias("feed"), "fetch_id", "url", "status", "reason"
+        )
+        for kind, table in (("post", "post_feeds"), ("comment", "comment_feeds"))
+    )
+    return posts.unionByName(comments)
+
+
 def regex_zip_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawler's literal regex-and-zip extraction over raw feed bodies."""
     return feeds.regex_zip_feed_posts(load_table(spark, data_dir, "post_feeds"))
@@ -64,6 +75,37 @@ def feed_comment_spam_scores(spark: SparkSession, data_dir: str, out_dir: str |
     return write_table(scored, f"{out_dir}/scored")
 
 
+def classify_new_feed_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the spam classifier on the collected comments, then classify those of the fetched feeds.
+
+    The model (coefficients and the training range of each feature) is written
+    as a one-row table, so that later batches can be scored without training.
+    """
+    out_dir = job_dir(spark, "classify_new_feed_comments", out_dir)
+    training = spam.materialize(spam.spam_features(load_table(spark, data_dir, "blog_comments"), load_table(spark, data_dir, "known_spam")))
+    labelled = write_table(
+        spam.weak_label(spam.score_comments(training)).select(*models.CLASSIFIER_FEATURES, "label"), f"{out_dir}/training"
+    )
+    weights = models.fit_logistic(labelled, models.CLASSIFIER_FEATURES, "label")
+    names = ["intercept", *models.CLASSIFIER_FEATURES]
+    model = write_table(
+        spam.feature_ranges(training).select("*", *[F.lit(w).alias(n) for n, w in zip(names, weights)]), f"{out_dir}/model"
+    ).first()
+    new = ingest_comment_feeds(spark, data_dir, f"{out_dir}/ingest").where("comment_content IS NOT NULL")
+    found = spam.spam_features(new.select("comment_content", "author"), new.select("comment_content", "author").limit(0))
+    for name in models.CLASSIFIER_FEATURES:
+        low, high = float(model[f"min_{name}"] or 0), float(model[f"max_{name}"] or 0)
+        scaled = (F.col(name).cast("double") - low) / (high - low) if high > low else F.lit(0.0)
+        found = found.withColumn(name, scaled)
+    score = models.linear_predict(models.CLASSIFIER_FEATURES, weights)
+    found = found.withColumn("probability", 1 / (1 + F.exp(-score))).alias("f")
+    same = (F.col("n.comment_content") == F.col("f.comment_content")) & F.col("n.author").eqNullSafe(F.col("f.author"))
+    return new.alias("n").join(found, same).select(
+        "n.fetch_id", "n.entry_pos", "n.comment_content", "n.author", *[f"f.{n}" for n in models.CLASSIFIER_FEATURES],
+        "f.probability", (F.col("f.probability") > 0.5).cast("int").alias("prediction"),
+    )
+
+
 def feed_post_nearest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest and clean post feeds, then find each post's most similar other post."""
     out_dir = job_dir(spark, "feed_post_nearest", out_dir)

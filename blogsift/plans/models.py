@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blogsift.operators import models as ops
 from blogsift.plans.spam import SPAM_FLAG_QUANTILE_SQL, scored, spam_flag_quantile
-from blogsift.workspace import ensure_checkpoint_dir, job_dir, write_table
+from blogsift.workspace import ensure_checkpoint_dir, job_dir, load_table, write_table
 
 SPLIT_SEED = 42
 SPLIT_KEYS = ("comment_content", "author", "spam")
@@ -117,6 +117,23 @@ def predict_spam_holdout(spark: SparkSession, data_dir: str, model_dir: str | No
     )
 
 
+def spam_text_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn known spam from the words of comments, and score the texts that were held out.
+
+    Each distinct text counts once, with label 1 if known spam has it. The model
+    is saved below ``model_dir``.
+    """
+    out_dir = job_dir(spark, "spam_text_classifier", model_dir)
+    comments, known = (load_table(spark, data_dir, t).select("comment_content") for t in ("blog_comments", "known_spam"))
+    both = comments.withColumn("label", F.lit(0)).unionByName(known.withColumn("label", F.lit(1)))
+    texts = both.where("comment_content IS NOT NULL").groupBy("comment_content").agg(F.max("label").alias("label"))
+    split = ops.train_test_split(texts, ["comment_content"], SPLIT_SEED)
+    rows = write_table(split.withColumn("words", ops.text_tokens(F.col("comment_content"))), f"{out_dir}/texts")
+    model = ops.fit_text_classifier(rows.where("split = 'train'"))
+    model.write().save(f"{out_dir}/model")
+    return ops.predict_spam(model, rows.where("split = 'test'")).select("comment_content", "label", "probability", "prediction")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect; tables as views).
 

@@ -121,6 +121,13 @@ def derive_spam_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.derive_blacklist(load_table(spark, data_dir, "known_spam"))
 
 
+def spam_scores_derived_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring job with the words that known spam uses most in place of the fixed blacklist."""
+    comments, known = _inputs(spark, data_dir)
+    terms = [r.term for r in ops.derive_blacklist(known).collect()]  # at most 100 words
+    return ops.scored_comments(comments, known, blacklist=terms).select(*SCORED_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL for the jobs above (DuckDB dialect; tables as views).
 

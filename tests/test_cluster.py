@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from blogsift.functions import vectors
 from blogsift.operators import cluster as km
 from blogsift.plans import cluster as jobs
 
@@ -158,3 +159,10 @@ def test_unequal_lengths_use_shorter_length(spark):
         dists = [math.sqrt(sum((v[i] - c[i]) ** 2 for i in range(min(len(v), len(c))))) for c in centres]
         assert math.isclose(r.distance, dists[r.cluster], abs_tol=1e-9)
         assert r.distance <= min(dists) + 1e-9
+
+
+def test_vector_expressions(spark):
+    """Over the shorter of two vectors."""
+    df = spark.createDataFrame([([3.0, 4.0], [1.0, 2.0, 9.0])], "a array<double>, b array<double>")
+    row = df.select(vectors.vector_sum("a"), vectors.l2_norm("a"), vectors.dot_product("a", "b"), vectors.euclidean_distance("a", "b")).first()
+    assert tuple(row) == (7.0, 5.0, 11.0, 8.0**0.5)
