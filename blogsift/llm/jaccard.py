@@ -120,6 +120,7 @@ def _node_rows(like: Likeness):
                  pa.array([cells(s, like).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64()))],
                 names=["doc_id", "row_key", "n_runs", "node", "bits", "cells"],
             )
+        pa.default_memory_pool().release_unused()  # the worker goes on to other stages
 
     return run
 
@@ -131,6 +132,7 @@ def _set_rows(ngram: int):
             yield pa.RecordBatch.from_arrays(
                 [batch["node"], batch["pairs"], pa.array(sets, pa.list_(pa.int64()))], names=["node", "pairs", "runs"]
             )
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -32,10 +32,20 @@ END_ID = 1
 #: Lengths are planned in steps of this many tokens.
 STEP = 8
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000
+_ENCODED_WORDS = 10_000
 _SLICE_BYTES = 4_000_000
 
 
+class _Known(dict):
+    """Ids of words: the first ones seen, to a fixed number, and in ``rest`` those of the texts at hand."""
+
+    rest: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        return self.rest[word]
+
+
 class WordTokenizer:
     """Token ids of texts, word by word, as little-endian 32-bit values.
 
@@ -48,39 +58,38 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             self._tokenizer = Tokenizer.from_str(file.read())
-        self._known: dict[bytes, bytes] = {}
+        self._known = _Known()
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        # A few at a time: what the tokenizer returns takes far more room than the ids.
+        for first in range(0, len(texts), _ENCODED_WORDS):
+            part = [t.decode() for t in texts[first : first + _ENCODED_WORDS]]
+            for found in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
 
-    def _ids_of_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of distinct words. ASCII words that differ in case or in final stops share one encoding."""
+    def _learn(self, words: set[bytes]) -> None:
+        """Make all of these words known. ASCII words that differ in case or in final stops share one encoding."""
         known = self._known
-        ids = {w: known[w] for w in words if w in known}
-        parts = {}
-        for word in words - ids.keys():
-            core, end = word, b""
-            if word.isascii():
-                core = word.lower().rstrip(b".,")
-                end = word[len(core) :]
-                if not core[-1:].isalnum():
-                    core, end = word, b""
-            parts[word] = core, end
-        new = list({p for pair in parts.values() for p in pair if p and p not in known})
-        fresh = dict(zip(new, self._encode(new)))
-        for word, pair in parts.items():
-            ids[word] = b"".join([fresh.get(p) or known.get(p, b"") for p in pair])
+        found = known.rest = {}
+        cores = {}
+        for word in words.difference(known):
+            core = word.lower().rstrip(b".,") if word.isascii() else word
+            cores[word] = core if core[-1:].isalnum() else word
+        ends = {word[len(core) :] for word, core in cores.items()}
+        new = list(ends.union(cores.values()).difference(known))
+        found.update(zip(new, self._encode(new)))
+        for word, core in cores.items():
+            if word != core:
+                found[word] = known[core] + known[word[len(core) :]]
         if len(known) < _CACHED_WORDS:
-            known.update(fresh)
-            known.update((w, ids[w]) for w in parts)
-        return ids
+            known.update(found)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
-        ids = self._ids_of_words(set().union(*split)).__getitem__
+        self._learn(set().union(*split))
+        ids = self._known.__getitem__
         # "<|" may begin the name of a special token, which can span words.
-        return [self._encode([t])[0] if b"<|" in t else b"".join(map(ids, words)) for t, words in zip(texts, split)]
+        return [next(self._encode([t])) if b"<|" in t else b"".join(map(ids, words)) for t, words in zip(texts, split)]
 
 
 @lru_cache(maxsize=2)
@@ -103,6 +112,8 @@ def _slices(texts: list[bytes | None]) -> Iterator[list[bytes]]:
 def _piece_rows(path: str, size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = END_ID.to_bytes(4, "little")
+        # A worker serves many stages; what Arrow kept for an earlier one is not needed here.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             rows, doc_ids = [], iter(batch["doc_id"].to_pylist())
             for texts in _slices(batch["text"].to_pylist()):
