@@ -83,6 +83,14 @@ def url_host(c: Column | str) -> Column:
     return F.try_parse_url(_col(c), F.lit("HOST"))
 
 
+def link_hosts(c: Column | str) -> Column:
+    """Distinct hosts, in lower case, of the http and https links anywhere in a text; null gives null."""
+    # The host is only looked at, not consumed, so a link right inside another one counts too.
+    found = F.regexp_extract_all(_col(c), F.lit(r"(?i)https?://(?=([a-z0-9._-]*))"), 1)
+    hosts = F.transform(found, lambda h: F.rtrim(F.lower(h), F.lit(".")))
+    return F.array_distinct(F.filter(hosts, lambda h: h != ""))
+
+
 def parse_feed_time(c: Column | str) -> Column:
     """Epoch seconds of a ``yyyy-MM-dd'T'HH:mm:ss.SSSXXX`` time; null otherwise."""
     c = _col(c)

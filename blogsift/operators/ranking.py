@@ -84,6 +84,19 @@ def with_global_row_number(
     )
 
 
+def with_running_sums(df: DataFrame, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Replace each of ``columns`` by its sum over all rows up to this one in ``order`` (a total order)."""
+    numbered = _numbered(df, order, None)
+    # One row per partition; the window over them is bounded by the partition count.
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    before = numbered.groupBy(_PID).agg(*[F.sum(c).alias(f"__{c}") for c in columns]).select(
+        _PID, *[F.coalesce(F.sum(f"__{c}").over(earlier), F.lit(0)).alias(f"__{c}") for c in columns]
+    )
+    here = Window.partitionBy(_PID).orderBy("__local").rowsBetween(Window.unboundedPreceding, 0)
+    summed = numbered.withColumns({c: F.sum(c).over(here) for c in columns}).join(F.broadcast(before), _PID)
+    return summed.withColumns({c: F.col(c) + F.col(f"__{c}") for c in columns}).select(*df.columns)
+
+
 # Accuracy of the sketch that proposes values near a quantile.
 SKETCH = 10_000
 

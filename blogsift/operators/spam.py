@@ -19,8 +19,10 @@ from blogsift.functions.text import (
     count_blacklist,
     count_links,
     is_blacklisted_author,
+    link_hosts,
+    normalize_author,
 )
-from blogsift.operators.ranking import exact_quantile, with_global_row_number
+from blogsift.operators.ranking import exact_quantile, with_global_row_number, with_running_sums
 from blogsift.workspace import ensure_checkpoint_dir
 
 FEATURES = ("num_of_links", "count", "blacklist_count")
@@ -203,3 +205,50 @@ def derive_blacklist(known_spam: DataFrame, min_len: int = 3, top: int = 100) ->
     # At most ``top`` rows remain, so a window over them all is bounded.
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return best.select(rank.alias("rank"), "term", "occurrences")
+
+
+def precision_recall(scored: DataFrame) -> DataFrame:
+    """Precision and recall of finding known spam, with every ``spam_factor`` as the limit.
+
+    Equal factors are counted together first, so only distinct values are ordered.
+    """
+    steps = scored.groupBy(F.col("spam_factor").alias("limit")).agg(
+        F.count(F.lit(1)).alias("n_flagged"), F.count_if("spam").alias("n_hits")
+    )
+    spam_groups = scored.select(F.count_if("spam").alias("n")).scalar()
+    return with_running_sums(steps, [F.col("limit").desc()], ["n_flagged", "n_hits"]).select(
+        "limit", "n_flagged", "n_hits", (F.col("n_hits") / F.col("n_flagged")).alias("precision"),
+        F.try_divide("n_hits", spam_groups).alias("recall"),
+    )
+
+
+def author_profile(comments: DataFrame, known_spam: DataFrame) -> DataFrame:
+    """Per author in lower case: comments, distinct texts, share labelled spam and mean spam factor.
+
+    Repeats weigh as often as they were posted. Known spam takes part in the
+    scores only. Null and empty authors have a row each.
+    """
+    features = spam_features(comments, known_spam).withColumn("copies", F.col("count"))
+    copies = F.col("copies")
+    return (
+        weak_label(score_comments(features)).where(~F.col("spam"))
+        .groupBy(normalize_author("author").alias("author"))
+        .agg(
+            F.sum(copies).alias("n_comments"),
+            F.count_distinct("comment_content").alias("n_texts"),
+            (F.sum(copies * F.col("label")) / F.sum(copies)).alias("spam_share"),
+            (F.sum(copies * F.col("spam_factor")) / F.sum(copies)).alias("mean_spam_factor"),
+        )
+    )
+
+
+def link_host_counts(comments: DataFrame, known_spam: DataFrame) -> DataFrame:
+    """Per linked host: the comments, their distinct authors, and the known spam that link to it."""
+    rows = union_labelled(comments, known_spam).select(
+        "author", "spam", F.explode(link_hosts("comment_content")).alias("host")
+    )
+    return rows.groupBy("host").agg(
+        F.count_if(~F.col("spam")).alias("n_comments"),
+        F.count_distinct(F.when(~F.col("spam"), F.col("author"))).alias("n_authors"),
+        F.count_if("spam").alias("n_known_spam"),
+    )

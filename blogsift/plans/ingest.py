@@ -66,6 +66,11 @@ def regex_zip_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.regex_zip_feed_posts(load_table(spark, data_dir, "post_feeds"))
 
 
+def regex_zip_feed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawler's literal regex-and-zip extraction over raw comment feed bodies."""
+    return feeds.regex_zip_feed_comments(load_table(spark, data_dir, "comment_feeds"))
+
+
 def feed_comment_spam_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest comment feeds, add known spam, score and label every distinct comment."""
     out_dir = job_dir(spark, "feed_comment_spam_scores", out_dir)

@@ -128,6 +128,21 @@ def spam_scores_derived_blacklist(spark: SparkSession, data_dir: str) -> DataFra
     return ops.scored_comments(comments, known, blacklist=terms).select(*SCORED_COLUMNS)
 
 
+def spam_score_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the spam factor finds known spam, at every possible limit."""
+    return ops.precision_recall(ops.score_comments(spam_features(spark, data_dir)))
+
+
+def spam_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments, distinct texts, spam share and mean spam factor of every comment author."""
+    return ops.author_profile(*_inputs(spark, data_dir))
+
+
+def spam_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that comments and known spam link to, with how many of each do."""
+    return ops.link_host_counts(*_inputs(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL for the jobs above (DuckDB dialect; tables as views).
 
@@ -263,3 +278,43 @@ SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, term ASC) AS INTEGER)
        term, occurrences
 FROM c ORDER BY occurrences DESC, term ASC LIMIT 100
 """
+
+SPAM_SCORE_PRECISION_RECALL_SQL = _scaled_sql(_WEIGHTED) + """
+, steps AS (
+  SELECT spam_factor, count(*) AS n, count(*) FILTER (WHERE spam) AS hits FROM sc GROUP BY spam_factor
+), sums AS (
+  SELECT spam_factor, CAST(sum(n) OVER w AS BIGINT) AS n_flagged, CAST(sum(hits) OVER w AS BIGINT) AS n_hits
+  FROM steps WINDOW w AS (ORDER BY spam_factor DESC)
+)
+SELECT spam_factor AS "limit", n_flagged, n_hits, n_hits / n_flagged AS precision,
+       n_hits / nullif((SELECT sum(hits) FROM steps), 0) AS recall
+FROM sums
+"""
+
+SPAM_AUTHOR_PROFILE_SQL = f"""
+WITH scored AS ({SPAM_SCORED_COMMENTS_SQL})
+SELECT lower(c.author) AS author, count(*) AS n_comments, count(DISTINCT c.comment_content) AS n_texts,
+       avg(s.label) AS spam_share, avg(s.spam_factor) AS mean_spam_factor
+FROM blog_comments c
+JOIN scored s ON NOT s.spam AND s.comment_content = c.comment_content AND s.author IS NOT DISTINCT FROM c.author
+GROUP BY lower(c.author)
+"""
+
+# Starts are found first; a link inside another link's host counts too.
+SPAM_LINK_HOSTS_SQL = """
+WITH texts AS (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT comment_content AS t, author, false AS spam FROM blog_comments
+    UNION ALL SELECT comment_content, author, true FROM known_spam
+  )
+), links AS (
+  SELECT id, author, spam,
+         unnest(list_transform(range(1, length(t)), lambda i: regexp_extract(t[i:i + 300], '^(?i:https?://)([A-Za-z0-9._-]*)', 1))) AS host
+  FROM texts WHERE t ILIKE '%http%'
+), hosts AS (
+  SELECT DISTINCT id, author, spam, lower(rtrim(host, '.')) AS host FROM links WHERE rtrim(host, '.') <> ''
+)
+SELECT host, count(*) FILTER (WHERE NOT spam) AS n_comments,
+       count(DISTINCT author) FILTER (WHERE NOT spam) AS n_authors, count(*) FILTER (WHERE spam) AS n_known_spam
+FROM hosts GROUP BY host
+"""

@@ -99,3 +99,13 @@ def test_files_with_text_after_the_json(spark, scratch_dir):
     assert read(jl.read_json_lines, "stray") == [(None, texts["stray"])] == read(jl.read_json_documents, "stray")
     assert read(jl.read_json_documents, "list") == [("y", None), ("z", None)]
     assert read(jl.read_json_documents, "after") == [(None, texts["after"])]
+
+
+def test_comment_fields_zipped_by_position(spark):
+    """A missing author shifts later ones up; entries on one line collapse. Feeds made up for the test."""
+    entry = "<entry><published>{0}</published><content type='html'>text {0}</content>{1}</entry>"
+    named = "<author><name>{}</name></author>"
+    rows = [(1, entry.format(1, "") + "\n" + entry.format(2, named.format("Bo"))), (2, None), (3, ""),
+            (4, entry.format(1, named.format("A")) + entry.format(2, named.format("B")))]
+    got = feeds.regex_zip_feed_comments(spark.createDataFrame(rows, "fetch_id long, body string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, "text 1", "1", "Bo"), (4, 1, "text 2", "2", "B")]

@@ -118,6 +118,9 @@ def test_link_and_blacklist_expressions(spark):
         (jobs.spam_flag_fixed_threshold, jobs.SPAM_FLAG_FIXED_THRESHOLD_SQL),
         (jobs.spam_plain_mean_score, jobs.SPAM_PLAIN_MEAN_SCORE_SQL),
         (jobs.rank_comment_features, jobs.RANK_COMMENT_FEATURES_SQL),
+        (jobs.spam_score_precision_recall, jobs.SPAM_SCORE_PRECISION_RECALL_SQL),
+        (jobs.spam_author_profile, jobs.SPAM_AUTHOR_PROFILE_SQL),
+        (jobs.spam_link_hosts, jobs.SPAM_LINK_HOSTS_SQL),
         (jobs.repeat_counts_by_text, jobs.REPEAT_COUNTS_BY_TEXT_SQL),
         (jobs.derive_spam_blacklist, jobs.DERIVE_SPAM_BLACKLIST_SQL),
     ],
@@ -148,3 +151,26 @@ def test_approx_threshold_rank_error(spark):
     ranks = [i + 1 for i, v in enumerate(values) if v == approx.limit]
     assert ranks, "limit must be one of the values"
     assert min(abs(r - target) for r in (ranks[0], ranks[-1])) <= 0.001 * n or ranks[0] <= target <= ranks[-1]
+
+
+def test_precision_recall_by_hand(spark):
+    rows = [(0.9, True), (0.5, False), (0.5, True), (0.1, False)]
+    got = ops.precision_recall(spark.createDataFrame(rows, "spam_factor double, spam boolean")).collect()
+    assert {tuple(r) for r in got} == {(0.9, 1, 1, 1.0, 0.5), (0.5, 3, 2, 2 / 3, 1.0), (0.1, 4, 2, 0.5, 1.0)}
+    none = ops.precision_recall(spark.createDataFrame([(0.3, False)], "spam_factor double, spam boolean")).collect()
+    assert [tuple(r) for r in none] == [(0.3, 1, 0, 0.0, None)]
+
+
+def test_link_hosts_by_hand(spark):
+    """Comments made up for the test."""
+    comments = [
+        ("See HTTP://Deals.Example/1 and http://deals.example.", "ann"), ("<a href=\"https://deals.example\">x</a>", "ann"),
+        ("http://http://inner.example", None), ("https://... http:/none.example", "bob"), (None, "bob"), ("http://inner.example", "Ann"),
+    ]
+    known = [("http://deals.example:80/", ""), ("http://only-spam.example", "")]
+    got = ops.link_host_counts(
+        spark.createDataFrame(comments, COMMENT_SCHEMA), spark.createDataFrame(known, COMMENT_SCHEMA)
+    ).collect()
+    assert {tuple(r) for r in got} == {
+        ("deals.example", 2, 1, 1), ("http", 1, 0, 0), ("inner.example", 2, 1, 0), ("only-spam.example", 0, 0, 1),
+    }
