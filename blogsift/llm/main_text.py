@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blogsift.workspace import load_table, ship_package
 
-#: Elements inside a line of text; all others end a block.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+#: Elements that end a block of text; all others, unknown ones too, stand inside a line.
+BLOCK = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search "
+    "section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that hold no other element, or that the next one of their kind closes.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -69,34 +70,43 @@ def blocks_of(page: str | None) -> list[Block]:
     """Leaf blocks with text, in page order; character references are decoded, white space is one space."""
     blocks: list[Block] = []
     stack: list[tuple[str, str]] = []
+    path: tuple[str, ...] | None = None
     parts: list[str] = []
     linked = links = end = 0
     page = page or ""
 
     def close() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        nonlocal linked, path
+        text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, tuple(f for _, f in stack), linked))
+            blocks.append(Block(text, path or (), linked))
         parts.clear()
-        linked = 0
+        linked, path = 0, None
+
+    def add(run: str) -> None:
+        """A reference ends with its run of text, so each run is decoded on its own."""
+        nonlocal path
+        parts.append(html.unescape(run))
+        if path is None and not run.isspace():
+            path = tuple(f for _, f in stack)
 
     for token in _TOKEN.finditer(page):
         if token.start() > end:
-            parts.append(page[end : token.start()])
+            add(page[end : token.start()])
             linked += (token.start() - end) * (links > 0)
         end = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
-        if name in INLINE:
-            if name == "a":
-                links = 0 if token[2] else 1
-            elif name == "br":
-                parts.append(" ")
-            continue
-        close()
-        links = 0
+        if name in BLOCK:
+            close()
+            links = 0
+        elif name == "a":
+            links = 0 if token[2] else 1
+        elif name == "br":
+            parts.append(" ")
+        if name not in BLOCK and "-" not in name:
+            continue  # custom elements may hold whole blocks, so they count as ancestors
         if token[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
@@ -105,11 +115,12 @@ def blocks_of(page: str | None) -> list[Block]:
         elif name not in _VOID:
             if name in _SELF_CLOSING and stack and stack[-1][0] == name:
                 stack.pop()
-            elif stack and stack[-1][0] == "p":
+            elif name in BLOCK and stack and stack[-1][0] == "p":
                 stack.pop()
             if not token[4].endswith("/"):
                 stack.append((name, _features_of_tag(name, token[4])))
-    parts.append(page[end:])
+    if end < len(page):
+        add(page[end:])
     close()
     return blocks
 
@@ -232,8 +243,12 @@ div breadcrumbs | div pagination | div login | div footer | div header | div cop
 header site-header | footer site-footer | div disclaimer | div toolbar | section ads | div disqus""".replace("\n", " | ").split(" | ")
 
 
-def example_pages(count: int = 240, seed: int = 5) -> list[tuple[list[Block], list[bool]]]:
-    """Labelled pages with invented text: articles among menus, notices, adverts, forms and comments."""
+def example_pages(count: int = 360, seed: int = 5) -> list[tuple[list[Block], list[bool]]]:
+    """Labelled pages with invented text: articles among menus, notices, adverts, forms and comments.
+
+    Many articles stand in elements without a name, or with one that says
+    nothing, or right in the body. Some menus and small print do too.
+    """
     draw = random.Random(seed)
 
     def text(low: int, high: int) -> str:
@@ -245,7 +260,17 @@ def example_pages(count: int = 240, seed: int = 5) -> list[tuple[list[Block], li
         named = f' {draw.choice(["class", "class", "id"])}="{names[0]}"' if names else ""
         return f"<{tag}{named}>{inside}</{tag}>"
 
+    def unnamed() -> str:
+        """An element whose name was made up, or that has none."""
+        return "div" + draw.choice(["", " " + "".join(draw.choices("bcdfghjklmnpqrstvwxz", k=draw.randint(1, 5))) + "1"])
+
     def other() -> str:
+        if draw.random() < 0.2:
+            return element(unnamed(), draw.choice([
+                lambda: "<ul>" + "".join(f'<li><a href="#">{text(1, 3)}</a></li>' for _ in range(draw.randint(2, 6))) + "</ul>",
+                lambda: " ".join(f'<a href="#">{text(1, 2)}</a>' for _ in range(draw.randint(2, 6))),
+                lambda: f"<p>© {text(2, 8)}</p>",
+            ])())
         inside = draw.choice([
             lambda: "<ul>" + "".join(f'<li><a href="#">{text(1, 2)}</a></li>' for _ in range(draw.randint(2, 5))) + "</ul>",
             lambda: text(1, 25),
@@ -267,7 +292,11 @@ def example_pages(count: int = 240, seed: int = 5) -> list[tuple[list[Block], li
         ]
         if draw.random() < 0.6:
             body.insert(draw.randint(0, len(body)), other())
-        article = element(draw.choice(ARTICLE_PARTS), title + "".join(body))
+        article = title + "".join(body)
+        if draw.random() < 0.55:
+            article = element(draw.choice(ARTICLE_PARTS), article)
+        elif draw.random() < 0.7:
+            article = element(unnamed(), article)
         if draw.random() < 0.3:
             article = element(draw.choice(["div wrapper", "div page", "div container", "section", "div row"]), other() + article + other())
         around = [other() for _ in range(draw.randint(1, 5))]

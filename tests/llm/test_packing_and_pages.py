@@ -88,3 +88,31 @@ def test_held_out_example_pages():
     pages = main_text.example_pages(100, seed=11)
     right = sum(a == b for blocks, labels in pages for a, b in zip(model.decode(blocks), labels))
     assert right >= 0.98 * sum(len(labels) for _, labels in pages)
+
+
+def test_articles_without_telling_names():
+    """Plain pages made up for the test: the article is found by its text."""
+    model = main_text.train(main_text.example_pages())
+    draw = random.Random(12)
+    paragraphs = [sentence(draw, n).capitalize() + "." for n in (60, 45, 80)]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    title = "Some words on top"
+    for page, want in (
+        (f"<body>{body}</body>", paragraphs), (body, paragraphs),
+        (f'<div class="hentry">{body}</div>', paragraphs),
+        (f'<div class="c1"><h1>{title}</h1>{body}</div>', [title, *paragraphs]),
+        (f'<nav><a href="/">Home</a></nav><div><h1>{title}</h1>{body}</div><footer>© 2020</footer>', [title, *paragraphs]),
+        (f'<ul><li><a href="/">Home</a></li><li><a href="/a">About</a></li></ul><div id="x7">{body}</div>', paragraphs),
+    ):
+        blocks = main_text.blocks_of(page)
+        assert [b.text for b, main in zip(blocks, model.decode(blocks)) if main] == want, page[:60]
+
+
+def test_inline_elements_and_split_references():
+    def texts(page):
+        return [b.text for b in main_text.blocks_of(page)]
+
+    assert texts("<p>One <ruby>a<rt>b</rt></ruby> <picture><img src=x></picture><label>two</label> <x-y>three</x-y>.</p>") == ["One ab two three."]
+    assert texts("<p>&<b>copy</b> &amp;copy; &co<i>py;</i> &copy;</p>") == ["&copy &copy; &copy; ©"]
+    (block,) = main_text.blocks_of('<p></p><cookie-bar class="notice">We use cookies</cookie-bar><p></p>')
+    assert block.path == ("cookie-bar .notice",)
