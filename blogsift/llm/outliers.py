@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blogsift.llm.words import hash_words, window_hashes
@@ -36,7 +36,7 @@ _SIZE = len(FEATURES)
 _STEPS = 4
 #: Share of the rows that the estimates rest on.
 _CORE = 0.6
-#: Groups with fewer texts use the estimates of their language, and those the estimates of all texts.
+#: Groups with fewer usable texts use the estimates of their whole language, or else those of all texts.
 LEAST_GROUP = 100
 #: Squared distance beyond which a text is rejected.
 CUT = 45.0
@@ -131,26 +131,31 @@ def robust_estimates(vectors: DataFrame, work_dir: str) -> DataFrame:
     return now
 
 
-def _parts(rows: DataFrame) -> DataFrame:
-    """``rows`` with the group whose estimates apply: language and source, or a pool of small groups."""
-    own = F.to_json(F.struct("lang", "source"))
-    pool = F.to_json(F.struct("lang"))
-    sizes = rows.groupBy(own.alias("own"), pool.alias("pool")).agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.where(F.col("n") < LEAST_GROUP)
-    pools = small.groupBy("pool").agg(F.sum("n").alias("pooled"))
-    parts = sizes.join(pools, "pool", "left").select(
-        "own", F.when(F.col("n") >= LEAST_GROUP, F.col("own")).when(
-            F.col("pooled") >= LEAST_GROUP, F.col("pool")
-        ).otherwise("").alias("part")
+def _parts(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which estimates apply to each language and source, and which texts they rest on.
+
+    First table (own, part): a group with enough usable texts has estimates of
+    its own; others are judged by those of their whole language, and where that
+    is small too, of all texts. Second table (own, part): the estimates that the
+    texts of a group take part in.
+    """
+    sizes = usable.groupBy("own", F.to_json(F.struct("lang")).alias("language")).agg(F.count(F.lit(1)).alias("n"))
+    levels = [F.concat(F.lit("group "), "own"), F.concat(F.lit("language "), "language"), F.lit("all")]
+    in_language = F.sum("n").over(Window.partitionBy("language"))
+    sizes = sizes.select(
+        "own", F.array(*levels).alias("levels"),
+        F.when(F.col("n") >= LEAST_GROUP, levels[0]).when(in_language >= LEAST_GROUP, levels[1]).otherwise(levels[2]).alias("part"),
     )
-    return rows.withColumn("own", own).join(parts, "own").drop("own")
+    rests_on = sizes.select("own", F.explode("levels").alias("part")).join(sizes.select("part").distinct(), "part", "left_semi")
+    return sizes.select("own", "part"), rests_on.select("own", "part")
 
 
 def quality_verdicts(documents: DataFrame, work_dir: str) -> DataFrame:
     """Per row of ``documents``: its counts, base_failed, distance and kept.
 
     Null and empty texts have no words and fail the basic rules. A null
-    language or source is a group of its own. Repeated rows count each.
+    language or source is a group of its own. Repeated rows count each. The
+    distance is null where no text of the group passes the basic rules.
     Columns other than doc_id, text, lang and source are ignored. ``work_dir``
     is a new shared folder.
     """
@@ -164,11 +169,14 @@ def quality_verdicts(documents: DataFrame, work_dir: str) -> DataFrame:
         f"{work_dir}/statistics",
     )
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = _parts(rows.withColumn("base_failed", base_failed))
-    usable = judged.where(~F.col("base_failed")).select("part", "x")
-    estimates = robust_estimates(usable, work_dir)
+    judged = rows.withColumn("base_failed", base_failed).withColumn("own", F.to_json(F.struct("lang", "source")))
+    usable = judged.where(~F.col("base_failed"))
+    parts, rests_on = (
+        write_table(table, f"{work_dir}/{name}") for table, name in zip(_parts(usable), ("parts", "rests-on"))
+    )
+    estimates = robust_estimates(usable.join(rests_on, "own").select("part", "x"), work_dir)
     distance = _distance(F.col("x"), F.col("centre"), F.col("inverse"))
-    return judged.join(estimates, "part", "left").select(
+    return judged.join(parts.join(estimates, "part"), "own", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         distance.alias("distance"),
         (~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= CUT)).alias("kept"),

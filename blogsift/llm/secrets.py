@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from blogsift.workspace import job_dir, load_table
 
+_RUN = 200
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 LEDGER_SCHEMA = f"blob string, rule_version string, spans array<{SPAN}>"
 
@@ -76,7 +77,7 @@ def _spans_of(text: Column, rule: SecretRule, rank: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), F.length).alias(name)
         for group, name in ((1, "gap"), (2, "size"), (3, "value"))
     ])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    empty = F.array().cast(f"array<{SPAN}>")
 
     def step(acc: Column, m: Column) -> Column:
         begin, end = acc["at"] + m["gap"], acc["at"] + m["gap"] + m["size"]
@@ -86,12 +87,27 @@ def _spans_of(text: Column, rule: SecretRule, rank: int) -> Column:
         spans = F.when(m["value"] >= rule.least, F.array_append(acc["spans"], span)).otherwise(acc["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
+    # Every append copies its array, so spans are gathered in short runs that are joined at the end.
+    def next_run(acc: Column, first: Column) -> Column:
+        begin = F.struct(acc["now"]["at"].alias("at"), empty.alias("spans"))
+        return F.struct(
+            F.array_append(acc["done"], acc["now"]["spans"]).alias("done"),
+            F.aggregate(F.slice(parts, first, F.lit(_RUN)), begin, step).alias("now"),
+        )
+
+    nothing = F.struct(
+        F.array().cast(f"array<array<{SPAN}>>").alias("done"),
+        F.struct(F.lit(0).alias("at"), empty.alias("spans")).alias("now"),
+    )
+    spans = F.aggregate(
+        F.sequence(F.lit(1), F.size(parts), F.lit(_RUN)), nothing, next_run,
+        lambda acc: F.flatten(F.array_append(acc["done"], acc["now"]["spans"])),
+    )
     found = text.rlike(f"{rule.head}{rule.value}")
     if rule.hint:
         found = F.contains(text, F.lit(rule.hint)) & found
     return F.coalesce(
-        F.when(found, F.aggregate(parts, start, step)["spans"]).otherwise(none),
-        F.array().cast(f"array<{SPAN}>"),
+        F.when(found, spans).otherwise(none), empty,
     )
 
 
@@ -140,7 +156,7 @@ def with_secrets(
     # Most contents hold no secret; their rows need no partner.
     findings = read_ledger(spark, ledger_dir).where(
         (F.col("rule_version") == version) & (F.size("spans") > 0)
-    ).select("blob", "spans")
+    ).select("blob", "spans").dropDuplicates(["blob"])  # runs at the same time may both have written a blob
     return documents.join(findings, "blob", "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>"))
     )
