@@ -10,9 +10,10 @@ single cells, separately for each band of set sizes. Candidates pass a short
 bit sketch with the same bound, and then the sets themselves are compared.
 
 Equal sets count as one node from the start, and each cell's texts are first
-compared only with one pivot. Pairs inside a cell are looked at only where its
-texts have not all ended up in one component, so groups of copies cost rows in
-proportion to their size and still no link is lost.
+compared only with one pivot. Where they have not all ended up in one component,
+each is compared with a few that have similar sketches. All pairs are looked at
+only between the components that are still apart in a cell, so groups of copies
+cost rows in proportion to their size and still no link is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from blogsift.workspace import job_dir, load_table, ship_package, write_table
 _BAND = 1.5
 _BIT_WORDS = 16
 _LEVELS = 12
+#: How often, and in how many orders each time, neighbours are compared before all pairs that are left.
+_TURNS, _ORDERS = 3, 4
 _ROW_KEY = "__row_key"
 
 
@@ -163,6 +166,28 @@ def _verified(pairs: DataFrame, holders: DataFrame, like: Likeness) -> DataFrame
     return one.join(two, ["a", "b"]).where(100 * common >= like.percent * union).select("a", "b")
 
 
+def _neighbours(cells_left: DataFrame, turn: int) -> DataFrame:
+    """Pairs of texts of one cell but different components that have similar sketches, a few for each text.
+
+    In several orders, each text is paired with the one before it, and with the
+    last one before it that belongs to the cell's most frequent component.
+    """
+    fields = ("node", "component", "n", "bits")
+    here = F.struct(*fields)
+    rows = cells_left.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("cell", "component")))
+    main = F.max_by("component", F.struct("size", "component")).over(Window.partitionBy("cell"))
+    rows = rows.withColumn("main", F.when(F.col("component") == main, here))
+    before = []
+    for k in range(_ORDERS):
+        word = F.col("bits")[turn * _ORDERS + k]
+        order = Window.partitionBy("cell").orderBy(word.desc() if k % 2 else word, "node")
+        before += [F.lag(here).over(order), F.last("main", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))]
+    found = rows.select(*[F.col(c).alias(f"{c}_a") for c in fields], F.array(*before).alias("others"))
+    return found.withColumn("other", F.explode(F.array_distinct("others"))).where("other IS NOT NULL AND other.component != component_a").select(
+        *[f"{c}_a" for c in fields], *[F.col(f"other.{c}").alias(f"{c}_b") for c in fields]
+    )
+
+
 def near_duplicates(documents: DataFrame, work_dir: str, like: Likeness) -> DataFrame:
     """Per row of ``documents``: doc_id, row_key, n_runs, component and component_id.
 
@@ -218,24 +243,42 @@ def near_duplicates(documents: DataFrame, work_dir: str, like: Likeness) -> Data
     grouped = connected_components(first, f"{work_dir}/first")
 
     # What the pivots left open: cells whose other texts are not all in one component.
-    placed = shared.where("pivot < node").join(grouped, "node", "left").select(
-        "cell", "node", F.coalesce("component", "node").alias("component")
-    )
-    open_cells = placed.select(
-        "*", F.min("component").over(in_cell).alias("low"), F.max("component").over(in_cell).alias("high")
-    ).where("low < high").select("cell", "node", "component").join(
-        sketches.select("node", F.col("n_runs").alias("n"), "bits"), "node"
-    )
-    x = open_cells.select("cell", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "bits")])
-    y = open_cells.select("cell", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "bits")])
+    def open_cells(grouped: DataFrame) -> DataFrame:
+        placed = shared.where("pivot < node").join(grouped, "node", "left").select(
+            "cell", "node", F.coalesce("component", "node").alias("component")
+        )
+        return placed.select(
+            "*", F.min("component").over(in_cell).alias("low"), F.max("component").over(in_cell).alias("high")
+        ).where("low < high").select("cell", "node", "component").join(
+            sketches.select("node", F.col("n_runs").alias("n"), "bits"), "node"
+        )
+
+    # Few texts beside each other in the order of their sketches are compared first. In a large group
+    # that joins most texts, so that hardly any pairs are left to look at one by one.
+    edges, compared = first, with_pivot
+    for turn in range(_TURNS):
+        near = write_table(
+            _neighbours(open_cells(grouped), turn).where(_may_link(like, "a", "b"))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+            .join(compared, ["a", "b"], "left_anti"),
+            f"{work_dir}/near-pairs-{turn}",
+        )
+        if near.isEmpty():
+            break
+        compared = compared.unionByName(near)
+        edges = edges.unionByName(links(near, f"near-{turn}"))
+        grouped = connected_components(edges, f"{work_dir}/near-{turn}")
+
+    left = write_table(open_cells(grouped), f"{work_dir}/open-cells")
+    x, y = (left.select("cell", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n", "bits")]) for s in "ab")
     rest = write_table(
         x.join(y, "cell").where(
             (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
             & _may_link(like, "a", "b")
-        ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(with_pivot, ["a", "b"], "left_anti"),
+        ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"),
         f"{work_dir}/rest-pairs",
     )
-    edges = first.unionByName(links(rest, "rest"))
+    edges = edges.unionByName(links(rest, "rest"))
     components = connected_components(edges, f"{work_dir}/all")
 
     placed_nodes = holder.join(components, "node", "left").select(

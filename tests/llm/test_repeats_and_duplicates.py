@@ -81,3 +81,19 @@ def test_one_row_of_each_group_stays(make_documents, scratch_dir, odd_rows):
     stay = jaccard.one_of_each(documents, scratch_dir, jaccard.Likeness(5, 80))
     assert stay.columns == documents.columns
     assert Counter(r["doc_id"] for r in stay.collect()) == Counter([None, 1, 2, 3, 4, 5, 5, 7, 8, 9])
+
+
+def test_large_group_of_near_copies(make_documents, scratch_dir):
+    """Copies that drift apart link through others only, and hardly any pairs are left to compare one by one."""
+    draw, like = random.Random(21), jaccard.Likeness(4, 85)
+    base = sentence(draw, 200).split()
+    rows = []
+    for k in range(300):
+        words = list(base)
+        for at in draw.sample(range(200), draw.randint(0, 9)):
+            words[at] = sentence(draw, 1)
+        rows.append((k, " ".join(words)))
+    found = jaccard.near_duplicates(make_documents(rows), scratch_dir, like)
+    assert Counter(tuple(r) for r in found.select("doc_id", "n_runs", "component_id").collect()) == brute_components(rows, like)
+    spark = found.sparkSession
+    assert spark.read.parquet(f"{scratch_dir}/rest-pairs").count() <= 10 * len(rows)
