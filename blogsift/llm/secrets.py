@@ -88,21 +88,26 @@ def _spans_of(text: Column, rule: SecretRule, rank: int) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     # Every append copies its array, so spans are gathered in short runs that are joined at the end.
-    def next_run(acc: Column, first: Column) -> Column:
-        begin = F.struct(acc["now"]["at"].alias("at"), empty.alias("spans"))
-        return F.struct(
-            F.array_append(acc["done"], acc["now"]["spans"]).alias("done"),
-            F.aggregate(F.slice(parts, first, F.lit(_RUN)), begin, step).alias("now"),
-        )
-
     nothing = F.struct(
         F.array().cast(f"array<array<{SPAN}>>").alias("done"),
         F.struct(F.lit(0).alias("at"), empty.alias("spans")).alias("now"),
     )
-    spans = F.aggregate(
-        F.sequence(F.lit(1), F.size(parts), F.lit(_RUN)), nothing, next_run,
-        lambda acc: F.flatten(F.array_append(acc["done"], acc["now"]["spans"])),
-    )
+
+    def gathered(matches: Column) -> Column:
+        def next_run(acc: Column, first: Column) -> Column:
+            begin = F.struct(acc["now"]["at"].alias("at"), empty.alias("spans"))
+            return F.struct(
+                F.array_append(acc["done"], acc["now"]["spans"]).alias("done"),
+                F.aggregate(F.slice(matches, first, F.lit(_RUN)), begin, step).alias("now"),
+            )
+
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(matches), F.lit(_RUN)), nothing, next_run,
+            lambda acc: F.flatten(F.array_append(acc["done"], acc["now"]["spans"])),
+        )
+
+    # As the argument of a function, the matches are extracted once and not once for each use.
+    spans = F.transform(F.array(parts), gathered)[0]
     found = text.rlike(f"{rule.head}{rule.value}")
     if rule.hint:
         found = F.contains(text, F.lit(rule.hint)) & found

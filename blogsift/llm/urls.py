@@ -68,6 +68,17 @@ www.northern.example/es/16810 m.together.example/en/33347.html painters.example/
 rivers.example/maps/4 blog.mathematics.example/proofs www.translation.example/de/9 parliament.example/debates/71
 school.example/calendar villages.example/walks/2 archive.example/letters/1901 m.theatre.example/season
 www.engineering.example/bridges poems.example/en/26 astronomy.example/fr/7 housing.example/advice
+preprints.example/abs/1904.01234 stackquestions.example/questions/11227809/why-is-it-faster codehub.example/user/project/issues/14
+encyclopedia.example/wiki/Alan_Turing en.encyclopedia.example/wiki/Main_Page docs.pylang.example/3/library/re.html
+www.broadcaster.example/news/technology-5512 www.gazette.example/2021/03/14/science/stars.html www.state.example/health/vaccines
+journals.example/articles/s41586-020 pubarchive.example/pmc/articles/PMC77 www.institute.example/people/faculty
+maps.example/node/240 dictionary.example/browse/word lists.kernelwork.example/archives/2020/msg001.html
+packages.example/project/numbers crates.example/crates/serial www.standards.example/TR/html52 bugs.example/show_bug.cgi
+talks.example/watch/lecture-9 www.bookstore.example/isbn/978 mathoverview.example/a/5512 www.statistics.example/data/census
+taxforms.example/file/1040 www.airport.example/arrivals www.bank-of-town.example/branches clinics.example/doctors
+movies.example/title/tt0111161 music.example/album/blue www.sportclub.example/fixtures chess.example/openings/sicilian
+www.lawschool.example/cases/12 philosophy.example/entries/kant www.zoo.example/animals/fox xylophone.example/lessons
+farmers-market.example/stalls linkedgardens.example/members www.addresses.example/search loanwords.example/etymology
 """.split()
 
 NGRAM_SIZES = (3, 4, 5)
