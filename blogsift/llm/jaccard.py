@@ -128,13 +128,15 @@ def _node_rows(like: Likeness):
     return run
 
 
-def _set_rows(ngram: int):
+def _similar_rows(like: Likeness):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(text, ngram).view(np.int64) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["pairs"], pa.array(sets, pa.list_(pa.int64()))], names=["node", "pairs", "runs"]
-            )
+            similar = []
+            for texts in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
+                one, two = (ngram_set(text, like.ngram) for text in texts)
+                common = len(np.intersect1d(one, two, assume_unique=True))
+                similar.append(100 * common >= like.percent * (len(one) + len(two) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
         pa.default_memory_pool().release_unused()
 
     return run
@@ -151,19 +153,14 @@ def _may_link(like: Likeness, a: str, b: str) -> Column:
 
 
 def _verified(pairs: DataFrame, holders: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough; ``holders`` has a text for each node."""
-    sides = pairs.select(F.col("a").alias("node"), F.struct("a", "b").alias("pair")).unionByName(
-        pairs.select(F.col("b").alias("node"), F.struct("a", "b").alias("pair"))
+    """The pairs (a, b) of nodes whose sets are similar enough; ``holders`` has a text for each node.
+
+    Texts are sent to their pairs, and not the sets: a compressed text takes less than half the room of its hashes.
+    """
+    one, two = (holders.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        _similar_rows(like), "a long, b long"
     )
-    wanted = sides.groupBy("node").agg(F.collect_list("pair").alias("pairs"))
-    sets = holders.join(wanted.hint("shuffle_hash"), "node").mapInArrow(
-        _set_rows(like.ngram), "node long, pairs array<struct<a:long,b:long>>, runs array<long>"
-    ).select("node", F.explode("pairs").alias("pair"), "runs")
-    one = sets.where("node = pair.a").select("pair.a", "pair.b", F.col("runs").alias("runs_a"))
-    two = sets.where("node = pair.b").select("pair.a", "pair.b", F.col("runs").alias("runs_b"))
-    common = F.size(F.array_intersect("runs_a", "runs_b"))
-    union = F.size("runs_a") + F.size("runs_b") - common
-    return one.join(two, ["a", "b"]).where(100 * common >= like.percent * union).select("a", "b")
 
 
 def _neighbours(cells_left: DataFrame, turn: int) -> DataFrame:
@@ -299,12 +296,23 @@ def one_of_each(documents: DataFrame, work_dir: str, like: Likeness) -> DataFram
     are reduced to one, also where the text is null or empty.
     """
     last = F.lit((1 << 63) - 1)
-    stay = near_duplicates(documents, work_dir, like).groupBy("component").agg(
-        F.min_by("row_key", F.struct(F.coalesce("doc_id", last), "row_key")).alias(_ROW_KEY)
-    ).select(_ROW_KEY)
-    return documents.withColumn(_ROW_KEY, F.xxhash64("doc_id", F.col("text").cast("binary"))).join(
-        stay, _ROW_KEY, "left_semi"
-    ).dropDuplicates([_ROW_KEY]).drop(_ROW_KEY)
+    found = write_table(
+        near_duplicates(documents, work_dir, like).select("doc_id", "row_key", "component"), f"{work_dir}/found"
+    )
+    groups = found.groupBy("component").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min_by("row_key", F.struct(F.coalesce("doc_id", last), "row_key")).alias("first"),
+    ).where("size > 1")
+    # Only the keys of rows that go, and of repeated ones, are looked up. There are few, and as a written table
+    # their size is known, so Spark sends them to the texts and leaves those where they are.
+    looked_up = write_table(
+        found.join(groups, "component").groupBy(F.col("row_key").alias(_ROW_KEY), "first").count()
+        .select(_ROW_KEY, (F.col(_ROW_KEY) == F.col("first")).alias("stays"), "count").where("count > 1 OR NOT stays"),
+        f"{work_dir}/looked-up",
+    )
+    keyed = documents.withColumn(_ROW_KEY, F.xxhash64("doc_id", F.col("text").cast("binary")))
+    repeated = keyed.join(looked_up.where("stays"), _ROW_KEY, "left_semi").dropDuplicates([_ROW_KEY])
+    return keyed.join(looked_up, _ROW_KEY, "left_anti").unionByName(repeated).drop(_ROW_KEY)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

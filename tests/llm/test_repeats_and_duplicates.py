@@ -97,3 +97,18 @@ def test_large_group_of_near_copies(make_documents, scratch_dir):
     assert Counter(tuple(r) for r in found.select("doc_id", "n_runs", "component_id").collect()) == brute_components(rows, like)
     spark = found.sparkSession
     assert spark.read.parquet(f"{scratch_dir}/rest-pairs").count() <= 10 * len(rows)
+
+
+def test_texts_stay_in_place_where_few_are_duplicates(spark, make_documents, scratch_dir):
+    """The texts are joined with the few keys that go, which Spark sends to them, and not with all that stay."""
+    draw = random.Random(12)
+    rows = [(k, sentence(draw, 12)) for k in range(1500)]
+    documents = make_documents(rows + [(2000, rows[0][1])] + rows[-1:])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    try:
+        kept = jaccard.one_of_each(documents, scratch_dir, jaccard.Likeness(5, 80))
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(1500))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
