@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover
 from pyspark.sql import functions as F
@@ -164,6 +165,22 @@ def test_blocks_without_a_better_match_are_not_asked(spark):
     assert sim._blocks_to_ask(asked, summaries).to_pylist() == [{"id": 2, "block": 2}]
 
 
+def test_products_with_common_and_rare_terms():
+    draw = np.random.default_rng(5)
+    dense = draw.random((150, 40)) * (draw.random((150, 40)) < np.linspace(0.02, 0.98, 40))
+    vectors = sim._Vectors(np.arange(150), (dense > 0).sum(axis=1), np.nonzero(dense)[1], dense[dense > 0])
+    assert np.allclose(np.concatenate([scores for _, scores in vectors.times(vectors)]), dense @ dense.T)
+
+
+def test_vectors_are_not_shuffled_for_each_block_that_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(sim, "BLOCK_POSTS", 8)
+    monkeypatch.setattr(sim, "ASKED_POSTS", 32)
+    weights = common_term_weights(spark)
+    for found in (sim.cosine_pairs(weights), sim.nearest(weights.select("post_id").distinct(), weights)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" in plan and "CoGroup" not in plan
+
+
 def test_no_posts(spark):
     weights = spark.createDataFrame([], "post_id long, term string, weight double")
     assert sim.cosine_pairs(weights).collect() == []
