@@ -33,8 +33,8 @@ END_ID = 1
 STEP = 8
 
 _CACHED_WORDS = 600_000
-_ENCODED_WORDS = 10_000
-_SLICE_BYTES = 4_000_000
+_ENCODED_WORDS = 2_000
+_SLICE_BYTES = 2_000_000
 
 
 class _Known(dict):
@@ -97,11 +97,11 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _slices(texts: list[bytes | None]) -> Iterator[list[bytes]]:
-    """The texts in order, a few megabytes at a time."""
+def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, a few megabytes at a time; only those are copied out of Arrow's memory."""
     part, size = [], 0
     for text in texts:
-        part.append(text or b"")
+        part.append(text.as_py() or b"")
         size += len(part[-1])
         if size >= _SLICE_BYTES:
             yield part
@@ -116,7 +116,7 @@ def _piece_rows(path: str, size: int):
         pa.default_memory_pool().release_unused()
         for batch in batches:
             rows, doc_ids = [], iter(batch["doc_id"].to_pylist())
-            for texts in _slices(batch["text"].to_pylist()):
+            for texts in _slices(batch["text"]):
                 for ids, doc_id in zip([i + end for i in _tokenizer(path).encode(texts)], doc_ids):
                     total = len(ids) // 4
                     for start in range(0, total, size):

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from llm.invented_text import sentence
 from tokenizers import Tokenizer
 
@@ -49,6 +51,21 @@ def test_packed_documents_round_trip(make_documents, scratch_dir, odd_rows):
         assert at <= 2048
     assert len(sequences) <= 1.03 * sum(map(len, texts)) / 2048 + 2
 
+def test_texts_are_copied_a_few_at_a_time(monkeypatch):
+    """Most of a batch of 40 MB stays in Arrow's memory while its texts are encoded."""
+
+    class NoIds:
+        def encode(self, texts):
+            return [b""] * len(texts)
+
+    monkeypatch.setattr(packing, "_tokenizer", lambda path: NoIds())
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(400), "text": [b"word " * 20_000] * 400})
+    tracemalloc.start()
+    rows = sum(len(b) for b in packing._piece_rows("", 2048)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 400 and peak < 10_000_000
+
 
 def test_pack_an_empty_table(make_documents, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
